@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with at most one point, and an
 # optional exponent.  Surrounding white space is removed before the check.
 _NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+# White space removed around the text before the check.
+_SPACE_CHARS = " \t\n\r\f"
 
 
 def _col(c: str | Column) -> Column:
@@ -32,7 +33,9 @@ def decimal_comma_number(text: str | Column, dtype: str = "double") -> Column:
     """
     if dtype not in ("double", "float"):
         raise ValueError(f"dtype must be 'double' or 'float', not {dtype!r}")
-    repaired = F.regexp_replace(F.regexp_replace(_col(text), ",", "."), _SURROUNDING_SPACE, "")
+    # Character mapping and trimming are single passes over the text; long
+    # free-text prices then fail the anchored shape test at their first letter.
+    repaired = F.trim(F.translate(_col(text), ",", "."), F.lit(_SPACE_CHARS))
     number = (
         F.when(repaired == F.lit("NaN"), F.lit(float("nan")))
         .when(repaired.rlike(_NUMBER_SHAPE), repaired.try_cast("double"))

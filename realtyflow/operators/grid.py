@@ -10,7 +10,8 @@ belongs to the cell with ``lat_low < lat <= lat_high`` and
 cell.
 
 Placement is a range join in meaning but needs no join at all: the extent is
-one row, delivered as a scalar subquery, and each point's cell and centre are
+one small aggregate row whose values enter the plan as literals, and each
+point's cell and centre are
 computed by column arithmetic (``realtyflow.functions.intervals``) with the
 same edge expressions that build the grid table, so both agree bit for bit.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realtyflow.columns import CELL_ID, CELL_LAT, CELL_LON
-from realtyflow.functions.intervals import edge, interval_index
+from realtyflow.functions.intervals import edge, with_interval_index
 from realtyflow.functions.numbers import finite_or_null
 
 #: Evenly spaced edges per axis; the grid has ``(GRID_EDGES - 1) ** 2`` cells.
@@ -39,13 +40,13 @@ def grid_extent(df: DataFrame, lon: str = "longitude", lat: str = "latitude") ->
     )
 
 
-def extent_value(extent: DataFrame) -> Column:
-    """The one-row extent as a struct scalar subquery."""
-    return extent.select(F.struct("lat_lo", "lat_hi", "lon_lo", "lon_hi").alias("e")).scalar()
+def extent_value(extent: DataFrame) -> dict:
+    """The one-row extent, computed now, as a dict of floats."""
+    return extent.first().asDict()
 
 
-def _axis(e: Column, axis: str) -> tuple[Column, Column]:
-    return e.getField(f"{axis}_lo"), e.getField(f"{axis}_hi")
+def _axis(e: dict, axis: str) -> tuple[Column, Column]:
+    return F.lit(e[f"{axis}_lo"]).cast("double"), F.lit(e[f"{axis}_hi"]).cast("double")
 
 
 def axis_intervals(extent: DataFrame, edges: int = GRID_EDGES) -> DataFrame:
@@ -104,22 +105,15 @@ def place_on_grid(
     e = extent_value(extent)
     lat_lo, lat_hi = _axis(e, "lat")
     lon_lo, lon_hi = _axis(e, "lon")
-    i_lat = interval_index(F.col(lat), lat_lo, lat_hi, n)
-    i_lon = interval_index(F.col(lon), lon_lo, lon_hi, n)
-    placed = df.withColumns({"_i_lat": i_lat, "_i_lon": i_lon})
+    placed = with_interval_index(df, F.col(lat), lat_lo, lat_hi, n, "_i_lat")
+    placed = with_interval_index(placed, F.col(lon), lon_lo, lon_hi, n, "_i_lon")
     cols = {CELL_ID: (F.col("_i_lat") * n + F.col("_i_lon") + 1).cast("int")}
     if centre:
         il, jl = F.col("_i_lat"), F.col("_i_lon")
-        cols[CELL_LAT] = F.when(
-            F.col(CELL_ID).isNotNull(), (edge(il, lat_lo, lat_hi, n) + edge(il + 1, lat_lo, lat_hi, n)) / 2
-        )
-        cols[CELL_LON] = F.when(
-            F.col(CELL_ID).isNotNull(), (edge(jl, lon_lo, lon_hi, n) + edge(jl + 1, lon_lo, lon_hi, n)) / 2
-        )
-    placed = placed.withColumn(CELL_ID, cols.pop(CELL_ID))
-    if cols:
-        placed = placed.withColumns(cols)
-    return placed.drop("_i_lat", "_i_lon")
+        both = il.isNotNull() & jl.isNotNull()
+        cols[CELL_LAT] = F.when(both, (edge(il, lat_lo, lat_hi, n) + edge(il + 1, lat_lo, lat_hi, n)) / 2)
+        cols[CELL_LON] = F.when(both, (edge(jl, lon_lo, lon_hi, n) + edge(jl + 1, lon_lo, lon_hi, n)) / 2)
+    return placed.withColumns(cols).drop("_i_lat", "_i_lon")
 
 
 def assign_cell(df: DataFrame, extent: DataFrame, lon: str = "longitude", lat: str = "latitude",

@@ -6,10 +6,11 @@ non-NaN values.  ``ddof=1`` uses the sample deviation, ``ddof=0`` the
 population deviation.  A column whose values are all equal, or that has too
 few values for a deviation, keeps no row.
 
-The statistics are one aggregate whose single row reaches the filter as a
-scalar subquery: Spark computes it once, with partial aggregation on every
-partition, and the filter stays a narrow, code-generated predicate.  No row is
-collected and nothing is cross-joined.
+The statistics are one aggregate with partial aggregation on every
+partition; its single row of bounds enters the plan as literals, so the
+filter stays a narrow, code-generated predicate (pushed into the scan where
+the column is stored) and chained trims do not nest subqueries.  No table row
+reaches the driver and nothing is cross-joined.
 """
 
 from __future__ import annotations
@@ -49,25 +50,26 @@ def sigma_stats(df: DataFrame, column: str, k: float = 3.0, ddof: int = 1) -> Da
     )
 
 
-def sigma_bounds(df: DataFrame, column: str, k: float = 3.0, ddof: int = 1) -> Column:
-    """``sigma_stats`` as a struct-valued scalar subquery, usable in any expression."""
-    stats = sigma_stats(df, column, k, ddof)
-    return stats.select(F.struct(*stats.columns).alias("s")).scalar()
+def sigma_bounds(df: DataFrame, column: str, k: float = 3.0, ddof: int = 1) -> dict:
+    """``sigma_stats`` computed now: one small row as a dict."""
+    return sigma_stats(df, column, k, ddof).first().asDict()
 
 
 def sigma_condition(df: DataFrame, column: str, k: float = 3.0, ddof: int = 1, side: str = "both",
-                    bounds: Column | None = None) -> Column:
-    """The keep-predicate of a sigma filter over ``df``, as a column expression."""
+                    bounds: dict | None = None) -> Column:
+    """The keep-predicate of a sigma filter over ``df``, with literal bounds."""
     if side not in ("both", "upper", "lower"):
         raise ValueError("side must be 'both', 'upper' or 'lower'")
     if bounds is None:
         bounds = sigma_bounds(df, column, k, ddof)
+    if not bounds["usable"]:
+        return F.lit(False)
     v = _value(column)
-    keep = bounds.getField("usable") & v.isNotNull()
+    keep = v.isNotNull()
     if side in ("both", "lower"):
-        keep = keep & (v > bounds.getField("lower"))
+        keep = keep & (v > F.lit(bounds["lower"]))
     if side in ("both", "upper"):
-        keep = keep & (v < bounds.getField("upper"))
+        keep = keep & (v < F.lit(bounds["upper"]))
     return F.coalesce(keep, F.lit(False))
 
 
@@ -105,11 +107,11 @@ def trim_report(df: DataFrame, cols: list[str], k: float = 3.0, ddof: int = 1) -
             F.lit(number).alias("stage"),
             F.lit(column).alias("column"),
             "rows_in",
-            bounds.getField("values").alias("values"),
-            bounds.getField("mean").alias("mean"),
-            bounds.getField("stddev").alias("stddev"),
-            bounds.getField("lower").alias("lower"),
-            bounds.getField("upper").alias("upper"),
+            F.lit(bounds["values"]).cast("long").alias("values"),
+            F.lit(bounds["mean"]).cast("double").alias("mean"),
+            F.lit(bounds["stddev"]).cast("double").alias("stddev"),
+            F.lit(bounds["lower"]).cast("double").alias("lower"),
+            F.lit(bounds["upper"]).cast("double").alias("upper"),
             "rows_out",
         )
         stages.append(stage)

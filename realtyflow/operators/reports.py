@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realtyflow.columns import CELL_ID, CELL_LAT, CELL_LON
-from realtyflow.operators.binning import BAND_COUNT, bin_expression
+from realtyflow.operators.binning import BAND_COUNT, equal_width_bins
 
 
 def mean_by(df: DataFrame, key: str, value: str, alias: str | None = None, descending: bool = False,
@@ -37,14 +37,14 @@ def band_means(df: DataFrame, by: str, value: str = "price", bins: int = BAND_CO
 
     The bin index is dropped; rows are sorted by the mean value, highest first.
     """
-    binned = df.withColumn("_bin", bin_expression(df, by, bins)).filter(F.col("_bin").isNotNull())
+    binned = equal_width_bins(df, by, bins, "_bin").filter(F.col("_bin").isNotNull())
     out = binned.groupBy("_bin").agg(F.avg(by).alias(by), F.avg(value).alias(value))
     return out.orderBy(F.col(value).desc()).drop("_bin")
 
 
 def band_summary(df: DataFrame, column: str = "price", other: str = "Rooms", bins: int = BAND_COUNT) -> DataFrame:
     """Per non-empty equal-width band of ``column``: rows and means of both columns."""
-    binned = df.withColumn("band", bin_expression(df, column, bins)).filter(F.col("band").isNotNull())
+    binned = equal_width_bins(df, column, bins, "band").filter(F.col("band").isNotNull())
     return binned.groupBy("band").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg(column).alias(f"mean_{column.lower()}"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from realtyflow.columns import AREA_COLUMNS, CELL_ID, CELL_LAT, CELL_LON, LISTING_COLUMNS
 from realtyflow.operators import grid, reports, stats
-from realtyflow.operators.binning import bin_expression
+from realtyflow.operators.binning import equal_width_bins as add_bin
 from realtyflow.operators.cleaning import drop_incomplete, located
 from realtyflow.operators.colocation import colocated_mean as colocated_mean_op
 from realtyflow.operators.colocation import join_on_cell
@@ -97,11 +97,7 @@ def supply_by_bedrooms(spark: SparkSession, root: str) -> DataFrame:
 def equal_width_bins(spark: SparkSession, root: str) -> DataFrame:
     """Clean listings with the equal-width bin of their rooms and bedrooms."""
     clean = clean_listings_of(spark, root)
-    return clean.select(
-        *LISTING_COLUMNS,
-        bin_expression(clean, "Rooms").alias("room_bin"),
-        bin_expression(clean, "Bedrooms").alias("bedroom_bin"),
-    )
+    return add_bin(add_bin(clean, "Rooms", out="room_bin"), "Bedrooms", out="bedroom_bin")
 
 
 def room_band_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -92,7 +92,7 @@ def landing_report(spark: SparkSession, root: str, specs: list[FeedSpec]) -> Dat
     for spec in specs:
         df = feeds[spec.feed]
         files = count_files(spark, f"{root.rstrip('/')}/{spec.folder}")
-        rows = df.agg(F.count(F.lit(1))).scalar()
+        rows = F.lit(df.count())
         parts.append(
             files.select(
                 F.lit(spec.feed).alias("feed"),
