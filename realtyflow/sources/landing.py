@@ -50,7 +50,7 @@ def read_feed(
     types, otherwise they stay text exactly as read (quotes removed, spaces
     kept, empty field null).
     """
-    reader = spark.read.option("sep", sep).option("header", header)
+    reader = spark.read.option("sep", sep).option("header", header).option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     text = reader.option("inferSchema", False).csv(path)
@@ -73,7 +73,7 @@ def read_feed(
 
 def count_files(spark: SparkSession, path: str, glob: str | None = "*.csv") -> DataFrame:
     """One row ``files``: the number of files in a folder, listed by Spark."""
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path).select("path").agg(F.count(F.lit(1)).alias("files"))
