@@ -2,10 +2,10 @@
 
 Agency exports write prices with a decimal comma (``452600,37``).  The repair
 replaces every comma with a point and reads the result as a number.  Spark's
-own cast accepts more than a written number (``Infinity``, a ``d`` suffix,
-inner padding after trimming), so the text is first checked against the shape
-of a plain decimal number with an optional exponent.  Everything else becomes
-null instead of failing the job under ANSI mode.
+own cast accepts more than a written number (``Infinity``, a ``d`` suffix), so
+the number is first extracted by an anchored pattern of a plain decimal with
+an optional exponent; anything else extracts as empty text and becomes null
+instead of failing the job under ANSI mode.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with at most one point, and an
-# optional exponent.  Surrounding white space is removed before the check.
-_NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# White space removed around the text before the check.
-_SPACE_CHARS = " \t\n\r\f"
+# The whole text must be a plain decimal number (optional sign, digits with at
+# most one point, optional exponent) or the word NaN, with only white space
+# around it.  The number itself is captured for the cast.
+_NUMBER_TEXT = (
+    r"^[ \t\n\r\f]*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)[ \t\n\r\f]*$"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -33,14 +34,10 @@ def decimal_comma_number(text: str | Column, dtype: str = "double") -> Column:
     """
     if dtype not in ("double", "float"):
         raise ValueError(f"dtype must be 'double' or 'float', not {dtype!r}")
-    # Character mapping and trimming are single passes over the text; long
-    # free-text prices then fail the anchored shape test at their first letter.
-    repaired = F.trim(F.translate(_col(text), ",", "."), F.lit(_SPACE_CHARS))
-    number = (
-        F.when(repaired == F.lit("NaN"), F.lit(float("nan")))
-        .when(repaired.rlike(_NUMBER_SHAPE), repaired.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    # One character mapping and one anchored match per value: text that is
+    # not a number yields an empty capture, which casts to null.
+    repaired = F.translate(_col(text), ",", ".")
+    number = F.regexp_extract(repaired, _NUMBER_TEXT, 1).try_cast("double")
     return number.cast("float") if dtype == "float" else number
 
 

@@ -64,12 +64,15 @@ def sigma_condition(df: DataFrame, column: str, k: float = 3.0, ddof: int = 1, s
         bounds = sigma_bounds(df, column, k, ddof)
     if not bounds["usable"]:
         return F.lit(False)
-    v = _value(column)
-    keep = v.isNotNull()
-    if side in ("both", "lower"):
-        keep = keep & (v > F.lit(bounds["lower"]))
-    if side in ("both", "upper"):
-        keep = keep & (v < F.lit(bounds["upper"]))
+    # Null fails every comparison and NaN (greater than any number in Spark)
+    # fails the upper bound, so the value is referenced as few times as possible.
+    v = F.col(column).cast("double")
+    if side == "both":
+        keep = (v > F.lit(bounds["lower"])) & (v < F.lit(bounds["upper"]))
+    elif side == "upper":
+        keep = v < F.lit(bounds["upper"])
+    else:
+        keep = (v > F.lit(bounds["lower"])) & ~F.isnan(v)
     return F.coalesce(keep, F.lit(False))
 
 
