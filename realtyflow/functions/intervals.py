@@ -5,17 +5,20 @@ Both the spatial grid and the equal-width bins split a range ``[lo, hi]`` into
 and the last edge exactly ``hi``.  Intervals are right-closed:
 ``edge(k) < x <= edge(k + 1)``.
 
-The index is computed in constant time per row: a guess from the division,
-clamped to ``0 .. n - 1``, then corrected by one step against the edges as
-they are actually computed, so floating-point rounding of ``(x - lo) / step``
-never puts a value on the wrong side of an edge.  No range join and no
-shuffle are needed.  The guess is staged in its own column so the optimizer
-evaluates it once per row instead of inlining it into every comparison.
+Once ``lo`` and ``hi`` are known (one small aggregate), the edges are
+literals, and the interval of ``x`` is the number of inner edges strictly
+below it: ``n - 1`` comparisons against the very edge values the grid table
+holds, so a value on an edge always falls in the lower interval, exactly as a
+range join would place it.  The expression refers only to ``x`` itself, so it
+stays small when the optimizer copies it into pushed-down filters, and it
+needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -26,43 +29,26 @@ def edge(k: Column | int, lo: Column, hi: Column, n: int) -> Column:
     return F.when(k == F.lit(n), hi).otherwise(lo + k.cast("double") * step)
 
 
-def _guess(x: Column, lo: Column, hi: Column, n: int) -> Column:
-    step = (hi - lo) / F.lit(float(n))
-    # Clamp the quotient before rounding so that far-away, infinite or NaN
-    # values never overflow the integer index; they fail the range test anyway.
-    quotient = F.least(F.greatest(F.try_divide(x - lo, step), F.lit(0.0)), F.lit(float(n)))
-    return F.least(F.greatest(F.ceil(quotient).cast("int") - F.lit(1), F.lit(0)), F.lit(n - 1))
-
-
-def _corrected(x: Column, g: Column, lo: Column, hi: Column, n: int, include_lo: bool) -> Column:
-    step = (hi - lo) / F.lit(float(n))
-    lower_edge = lo + g.cast("double") * step
-    upper_edge = F.when(g == F.lit(n - 1), hi).otherwise(lo + (g + 1).cast("double") * step)
-    index = (
-        F.when((g > 0) & (x <= lower_edge), g - 1)
-        .when((g < n - 1) & (x > upper_edge), g + 1)
-        .otherwise(g)
-    )
-    inside = (x > lo) & (x <= hi)
-    if include_lo:
-        inside = inside | (x == lo)
-        index = F.when(x == lo, F.lit(0)).otherwise(index)
-    return F.when(x.isNotNull() & inside & (hi > lo), index)
+def edge_values(lo: float, hi: float, n: int) -> list[float]:
+    """The ``n + 1`` edges as floats, computed exactly as ``edge`` computes them."""
+    step = (hi - lo) / float(n)
+    return [lo + float(k) * step for k in range(n)] + [hi]
 
 
-def interval_index(x: Column, lo: Column, hi: Column, n: int, include_lo: bool = False) -> Column:
-    """Zero-based interval of ``x`` among ``n`` right-closed intervals over ``[lo, hi]``.
+def interval_index(x: Column, edges: list[float], include_lo: bool = False) -> Column:
+    """Zero-based right-closed interval of ``x`` among literal ``edges``.
 
-    Null when ``x`` is null or outside ``(lo, hi]``; with ``include_lo`` the
-    lowest value ``lo`` itself belongs to interval 0, as in equal-width binning.
-    Prefer ``with_interval_index`` on wide plans: it stages the guess.
+    Null when ``x`` is null, NaN or outside ``(edges[0], edges[-1]]``; with
+    ``include_lo`` the lowest edge itself belongs to interval 0.
     """
-    return _corrected(x, _guess(x, lo, hi, n), lo, hi, n, include_lo)
+    lo, hi = F.lit(edges[0]), F.lit(edges[-1])
+    inner = [(x > F.lit(e)).cast("int") for e in edges[1:-1]]
+    index = reduce(lambda a, b: a + b, inner) if inner else F.lit(0)
+    inside = ((x >= lo) if include_lo else (x > lo)) & (x <= hi)
+    return F.when(inside & (hi > lo), index)
 
 
-def with_interval_index(df: DataFrame, x: Column, lo: Column, hi: Column, n: int, out: str,
-                        include_lo: bool = False) -> DataFrame:
-    """Add ``out``, the interval index of ``x``, computing the guess once per row."""
-    tmp = f"_{out}_guess"
-    staged = df.withColumn(tmp, _guess(x, lo, hi, n))
-    return staged.withColumn(out, _corrected(x, F.col(tmp), lo, hi, n, include_lo)).drop(tmp)
+def interval_centre(index: Column, edges: list[float]) -> Column:
+    """Midpoint of interval ``index`` (null for a null index)."""
+    centres = [(a + b) / 2 for a, b in zip(edges[:-1], edges[1:])]
+    return F.element_at(F.array(*[F.lit(c) for c in centres]), index + 1)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.functions.intervals import with_interval_index
+from realtyflow.functions.intervals import edge_values, interval_index
 from realtyflow.functions.numbers import finite_or_null
 
 #: Number of bins of the band reports.
@@ -27,11 +27,9 @@ def equal_width_bins(df: DataFrame, column: str, bins: int = BAND_COUNT, out: st
     out = out or f"{column}_bin"
     value = finite_or_null(F.col(column).cast("double"))
     limits = df.agg(F.min(value).alias("a"), F.max(value).alias("b")).first()
-    a, b = F.lit(limits["a"]).cast("double"), F.lit(limits["b"]).cast("double")
-    staged = df.withColumn(f"_{out}_v", value)
-    v = F.col(f"_{out}_v")
-    binned = with_interval_index(staged, v, a, b, bins, f"_{out}_i", include_lo=True)
-    bin_col = F.when(v.isNull(), F.lit(None).cast("int")).when(a == b, F.lit(bins // 2)).otherwise(
-        F.col(f"_{out}_i")
-    )
-    return binned.withColumn(out, bin_col).drop(f"_{out}_v", f"_{out}_i")
+    a, b = limits["a"], limits["b"]
+    if a is None:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    if a == b:
+        return df.withColumn(out, F.when(value.isNotNull(), F.lit(bins // 2)))
+    return df.withColumn(out, interval_index(value, edge_values(float(a), float(b), bins), include_lo=True))

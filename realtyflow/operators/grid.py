@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realtyflow.columns import CELL_ID, CELL_LAT, CELL_LON
-from realtyflow.functions.intervals import edge, with_interval_index
+from realtyflow.functions.intervals import edge, edge_values, interval_centre, interval_index
 from realtyflow.functions.numbers import finite_or_null
 
 #: Evenly spaced edges per axis; the grid has ``(GRID_EDGES - 1) ** 2`` cells.
@@ -103,17 +103,33 @@ def place_on_grid(
     """
     n = edges - 1
     e = extent_value(extent)
-    lat_lo, lat_hi = _axis(e, "lat")
-    lon_lo, lon_hi = _axis(e, "lon")
-    placed = with_interval_index(df, F.col(lat), lat_lo, lat_hi, n, "_i_lat")
-    placed = with_interval_index(placed, F.col(lon), lon_lo, lon_hi, n, "_i_lon")
-    cols = {CELL_ID: (F.col("_i_lat") * n + F.col("_i_lon") + 1).cast("int")}
+    if any(v is None for v in e.values()):  # no reference rows: no grid, no cells
+        nothing = F.lit(None).cast("int")
+        cols = {CELL_ID: nothing}
+        if centre:
+            cols.update({CELL_LAT: F.lit(None).cast("double"), CELL_LON: F.lit(None).cast("double")})
+        return df.withColumns(cols)
+    lat_edges = edge_values(e["lat_lo"], e["lat_hi"], n)
+    lon_edges = edge_values(e["lon_lo"], e["lon_hi"], n)
+    i_lat = interval_index(F.col(lat), lat_edges)
+    i_lon = interval_index(F.col(lon), lon_edges)
+    cell = (i_lat * n + i_lon + 1).cast("int")
+    cols = {CELL_ID: cell}
     if centre:
-        il, jl = F.col("_i_lat"), F.col("_i_lon")
-        both = il.isNotNull() & jl.isNotNull()
-        cols[CELL_LAT] = F.when(both, (edge(il, lat_lo, lat_hi, n) + edge(il + 1, lat_lo, lat_hi, n)) / 2)
-        cols[CELL_LON] = F.when(both, (edge(jl, lon_lo, lon_hi, n) + edge(jl + 1, lon_lo, lon_hi, n)) / 2)
-    return placed.withColumns(cols).drop("_i_lat", "_i_lon")
+        placed = F.col(lat).isNotNull() & i_lat.isNotNull() & i_lon.isNotNull()
+        cols[CELL_LAT] = F.when(placed, interval_centre(i_lat, lat_edges))
+        cols[CELL_LON] = F.when(placed, interval_centre(i_lon, lon_edges))
+    return df.withColumns(cols)
+
+
+def inside_grid(extent: DataFrame, lon: str = "longitude", lat: str = "latitude") -> Column:
+    """True for points that get a cell: a cheap range test on the raw coordinates."""
+    e = extent_value(extent)
+    x, y = F.col(lon), F.col(lat)
+    return F.coalesce(
+        (y > F.lit(e["lat_lo"])) & (y <= F.lit(e["lat_hi"])) & (x > F.lit(e["lon_lo"])) & (x <= F.lit(e["lon_hi"])),
+        F.lit(False),
+    )
 
 
 def assign_cell(df: DataFrame, extent: DataFrame, lon: str = "longitude", lat: str = "latitude",
