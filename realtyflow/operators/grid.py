@@ -1,6 +1,6 @@
 """Latitude/longitude grid: extent, intervals, cells and cell placement.
 
-The grid is built over a padded, whole-degree extent of a reference table
+The grid is built over a padded, whole-degree extent of one chosen table
 (the silver areas): latitude runs from ``floor(min)`` to ``ceil(max) + 1`` and
 longitude from ``floor(min) - 1`` to ``ceil(max)``.  Each axis has 30 evenly
 spaced edges, hence 29 right-closed intervals, and the grid has 29 x 29 = 841
