@@ -177,3 +177,23 @@ placed_listings AS (
 SELECT a.ocean_proximity, count(*) AS pairs, avg(l.price) AS mean_price
 FROM placed_areas a JOIN placed_listings l USING (district_number)
 GROUP BY a.ocean_proximity"""
+
+# Line audit of landing files: header lines are those equal to line 1; fields are counted
+# by delimiters left after removing double-quoted sections.
+LANDING_LINE_AUDIT_SQL = """
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM feed_lines),
+t AS (SELECT l.*, s.feed, s.delimiter FROM l
+      LEFT JOIN feed_specs s ON regexp_extract(l.file_name, '^(.*)/[^/]*$', 1) = s.folder),
+h AS (SELECT file_name, line AS hl FROM t WHERE line_no = 1),
+f AS (SELECT t.*, hl,
+             length(regexp_replace(line, '"[^"]*("|$)', '', 'g'))
+               - length(replace(regexp_replace(line, '"[^"]*("|$)', '', 'g'), delimiter, '')) AS nd,
+             length(regexp_replace(hl, '"[^"]*("|$)', '', 'g'))
+               - length(replace(regexp_replace(hl, '"[^"]*("|$)', '', 'g'), delimiter, '')) AS hd
+      FROM t LEFT JOIN h USING (file_name))
+SELECT file_name, feed, count(*) AS lines,
+       count(*) FILTER (WHERE line = hl) AS headers,
+       count(*) FILTER (WHERE line <> hl AND line = '') AS empty,
+       count(*) FILTER (WHERE line <> hl AND line <> '') AS data,
+       count(*) FILTER (WHERE line <> hl AND line <> '' AND nd <> hd) AS malformed
+FROM f GROUP BY file_name, feed"""
