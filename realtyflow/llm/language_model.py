@@ -23,6 +23,13 @@ FREQUENT = 4e-6
 #: Added to every count, so that nothing has probability zero.
 SMOOTHING = 0.1
 
+#: A group of texts has frequencies of its own if it holds this share of the training texts,
+#: so there are 1 / GROUP_SHARE groups at most.
+GROUP_SHARE = 0.05
+
+#: Weight of a group's own word frequencies against those of all training texts.
+OWN_SHARE = 0.95
+
 _LOG10 = math.log(10)
 
 
@@ -39,17 +46,35 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     return bounds, coded.dictionary, coded.indices.to_numpy()
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n`` for every word of ``docs``; only rows with ``trains`` true are counted, others give 0."""
+def text_groups(docs: DataFrame, by: str) -> dict[str | None, int]:
+    """Number the values of ``by`` that hold at least ``GROUP_SHARE`` of the training rows; 0 stands for the others."""
+    counts = docs.filter("trains").groupBy(by).count()
+    least = GROUP_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)
+    frequent = counts.filter(F.col("count") >= least).orderBy(by)
+    return {row[0]: n for n, row in enumerate(frequent.collect(), 1)}
+
+
+def count_words(docs: DataFrame, groups: int) -> DataFrame:
+    """``word, counts`` for every word of ``docs``, with one count for each group of training rows.
+
+    Rows with a null ``trains_in`` aren't counted, but their words are listed.
+    """
+    names = [f"n{k}" for k in range(groups)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds, distinct, index = words_of(batch.column(1))
-            trains = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(bounds))
-            counts = np.bincount(index[trains], minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays([distinct.cast(pa.string()), pa.array(counts)], names=["word", "n"])
+            group = np.repeat(pc.fill_null(batch.column(0), groups).to_numpy(), np.diff(bounds))
+            counts = np.bincount(index * (groups + 1) + group, minlength=len(distinct) * (groups + 1))
+            columns = counts.reshape(len(distinct), groups + 1).T
+            yield pa.RecordBatch.from_arrays(
+                [distinct.cast(pa.string()), *(pa.array(c) for c in columns[:groups])], names=["word", *names]
+            )
 
-    return docs.select("trains", "text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    schema = ", ".join(["word string", *(f"{n} long" for n in names)])
+    counted = docs.select("trains_in", "text").mapInArrow(run, schema)
+    sums = counted.groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
+    return sums.select("word", F.array(*names).alias("counts"), sum(F.col(n) for n in names).alias("n"))
 
 
 @lru_cache(maxsize=1)
@@ -105,63 +130,81 @@ def word_log_probability(word: str, weights: dict[str, float], longest: int) ->
     return sums[-1] + weights[""]
 
 
-def score_words(words: DataFrame, weights: dict[str, float], total: int, distinct: int) -> DataFrame:
-    """Add to each word its base-10 log-probability under the add-0.1 word model and under the full model.
+def score_words(words: DataFrame, weights: dict[str, float], totals: np.ndarray, distinct: int) -> DataFrame:
+    """Add to each word its base-10 log-probabilities: ``base`` (add-0.1 word model) and ``scores`` (one per group).
 
-    The full model takes a word whole with its training frequency, or spells it
-    by pieces.  The share of spelling is that of new words met in training.
+    A group takes a word whole, mostly with the frequency it has in the group
+    and else with the overall one, or spells it by pieces.  The share of
+    spelling is that of new words met in training.
     """
-    whole, longest = total / (total + distinct), max(map(len, weights))
+    total, longest = int(totals.sum()), max(map(len, weights))
+    whole = total / (total + distinct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = batch.column(1).to_numpy()
+            n = batch.column(2).to_numpy()
+            counts = batch.column(1).flatten().to_numpy().reshape(len(n), len(totals))
             spelled = np.array([word_log_probability(w, weights, longest) for w in batch.column(0).to_pylist()])
+            known = OWN_SHARE * counts / np.maximum(totals, 1) + (1 - OWN_SHARE) * (n / max(total, 1))[:, None]
             with np.errstate(divide="ignore"):
-                known = np.log(counts * (whole / total))
-            score = np.logaddexp(known, spelled + math.log1p(-whole)) / _LOG10
-            base = np.log10((counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+                scores = np.logaddexp(np.log(whole * known), (spelled + math.log1p(-whole))[:, None]) / _LOG10
+            base = np.log10((n + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+            each = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(totals))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(base), pa.array(score)], names=["word", "n", "base", "score"]
+                [batch.column(0), batch.column(2), pa.array(base), pa.ListArray.from_arrays(each, pa.array(scores.ravel()))],
+                names=["word", "n", "base", "scores"],
             )
 
-    return words.select("word", "n").mapInArrow(run, "word string, n long, base double, score double")
+    return words.select("word", "counts", "n").mapInArrow(run, "word string, n long, base double, scores array<double>")
 
 
-def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
+def score_texts(docs: DataFrame, model: bytes, group_by: str | None = None) -> DataFrame:
     """Score every row of ``docs`` (``doc_id, text, trains``) with a model learned from the rows with ``trains`` true.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are the words in lower case, then one end of text.  ``score`` is the
     text's log10 probability: for each word the sum over all its segmentations
     into pieces of the vocabulary, and the word's own frequency if it was seen.
+    With ``group_by``, a column such as the language, each large group of
+    training rows has its own frequencies, and the text's probability is the
+    mixture of the groups' ones; the scored row's own value isn't used.
 
     Null texts count as empty and hold the end alone.  A null ``trains`` counts
     as false.  Every row gets its own result, repeated rows and null ``doc_id``
     included.  An empty table gives no rows; without training rows every word is spelled.
     """
-    docs = docs.select("doc_id", F.coalesce("trains", F.lit(False)).alias("trains"), "text")
-    words = stored(count_words(docs), "words")
-    texts = docs.filter("trains").count()
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    total, distinct = sums[0] + texts, sums[1] + (texts > 0)
-    weights = piece_weights(words, model)
-    scored = stored(score_words(words, weights, max(total, 1), max(distinct, 1)), "word-scores")
-    denominator = total + SMOOTHING * (distinct + 1)
-    end_base = math.log10((texts + SMOOTHING) / denominator)
-
-    frequent = scored.filter(F.col("n") >= max(1.0, FREQUENT * total)).toArrow()
-    table = docs.sparkSession.sparkContext.broadcast(
-        (frequent["word"].to_pylist(), *(frequent[c].to_numpy() for c in ("base", "score")))
-    )
-    partial = stored(_partial_scores(docs, table, end_base, int(texts > 0)), "text-scores")
+    group = F.col(group_by) if group_by else F.lit(None).cast("string")
+    docs = docs.select("doc_id", F.coalesce("trains", F.lit(False)).alias("trains"), group.cast("string").alias("group"), "text")
+    numbers = text_groups(docs, "group")
+    number = F.lit(0)
+    for value, n in numbers.items():
+        number = F.when(F.col("group").eqNullSafe(F.lit(value)), n).otherwise(number)
+    docs = docs.withColumn("trains_in", F.when(F.col("trains"), number).cast("long"))
+    groups = len(numbers) + 1
+
+    words = stored(count_words(docs, groups), "words")
+    texts = np.zeros(groups)
+    for row in docs.filter("trains").groupBy("trains_in").count().collect():
+        texts[row[0]] = row[1]
+    sums = words.agg(F.count_if(F.col("n") > 0), *(F.coalesce(F.sum(F.col("counts")[k]), F.lit(0)) for k in range(groups))).first()
+    totals, distinct = np.array(sums[1:]) + texts, sums[0] + int(texts.any())
+    total = int(totals.sum())
+    scored = stored(score_words(words, piece_weights(words, model), totals, max(distinct, 1)), "word-scores")
+    end_base = math.log10((texts.sum() + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+
+    frequent = scored.filter(F.col("n") >= max(1.0, FREQUENT * total)).toArrow().combine_chunks()
+    scores = np.array(frequent["scores"].to_pylist(), dtype=float).reshape(-1, groups)
+    table = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_pylist(), frequent["base"].to_numpy(), scores))
+    partial = stored(_partial_scores(docs, table, end_base, int(texts.any()), groups), "text-scores")
     rare = partial.filter("word is not null").select("row", "word").join(scored, "word")
-    rare = rare.select("row", F.lit(0).alias("n_tokens"), (F.col("n") > 0).cast("long").alias("n_known"), "base", "score")
+    rare = rare.select("row", F.lit(0).alias("n_tokens"), (F.col("n") > 0).cast("long").alias("n_known"), "base", "scores")
     sums = partial.filter("word is null").drop("word").unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("held_out").alias("held_out"),
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")),
+        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base")),
+        F.array(*(F.sum(F.col("scores")[k]) + F.lit(_share(totals, k)) for k in range(groups))).alias("scores"),
     )
+    most = F.array_max("scores")
     return sums.select(
         "doc_id",
         "held_out",
@@ -169,55 +212,67 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"),
-        "score",
+        (most + F.log10(F.aggregate("scores", F.lit(0.0), lambda x, s: x + F.pow(F.lit(10.0), s - most)))).alias("score"),
     )
 
 
+def _share(totals: np.ndarray, group: int) -> float:
+    """Log10 of the group's share of the training tokens."""
+    return math.log10((totals[group] + SMOOTHING) / (totals.sum() + SMOOTHING * len(totals)))
+
+
 @lru_cache(maxsize=1)
-def _indexed(table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    words, base, score = table.value
-    return pa.array(words, pa.large_string()), np.append(base, 0.0), np.append(score, 0.0)
+def _indexed(table) -> tuple[pa.Array, np.ndarray]:
+    """The frequent words, and their ``base`` and ``scores`` in columns, with a row of zeros for other words."""
+    words, base, scores = table.value
+    values = np.column_stack([np.ones(len(words)), base, scores])
+    return pa.array(words, pa.large_string()), np.vstack([values, np.zeros(values.shape[1])])
 
 
-def _partial_scores(docs: DataFrame, table, end_base: float, end_known: int) -> DataFrame:
+def _partial_scores(docs: DataFrame, table, end_base: float, end_known: int, groups: int) -> DataFrame:
     """One row per text with the sums over its frequent words, and one row per other word, to be looked up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, base, score = _indexed(table)
-        names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "word"]
+        words, values = _indexed(table)
+        names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "scores", "word"]
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             bounds, distinct, index = words_of(batch.column(2))
             place = pc.fill_null(pc.index_in(distinct, value_set=words), -1).to_numpy()
             found = place[index]
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[bounds]) for x in (found >= 0, base[found], score[found])]
+            sums = [np.diff(np.concatenate([[0], np.cumsum(column[found])])[bounds]) for column in values.T]
+            scores = np.column_stack(sums[2:]) + end_base
+            each = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * groups)
             rows = np.arange(row, row + batch.num_rows)
             row += batch.num_rows
             held_out = pc.invert(batch.column(1))
-            # The end of the text is a token like any other; both models give it its training frequency.
+            # The end of the text is a token like any other; all models give it its training frequency.
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(rows),
                     batch.column(0),
                     held_out,
                     pa.array(np.diff(bounds) + 1),
-                    pa.array(sums[0] + end_known),
+                    pa.array(sums[0].astype(np.int64) + end_known),
                     pa.array(sums[1] + end_base),
-                    pa.array(sums[2] + end_base),
+                    pa.ListArray.from_arrays(each, pa.array(scores.ravel())),
                     pa.nulls(batch.num_rows, pa.string()),
                 ],
                 names=names,
             )
             rare = np.flatnonzero(found < 0)
-            blank = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.repeat(rows, np.diff(bounds))[rare]),
-                    *blank,
+                    *(pa.nulls(len(rare), t) for t in types),
                     distinct.take(pa.array(index[rare])).cast(pa.string()),
                 ],
                 names=names,
             )
 
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, word string"
+    schema = (
+        "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
+        "base double, scores array<double>, word string"
+    )
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "trains", "text").mapInArrow(run, schema)
