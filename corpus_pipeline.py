@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from realtyflow.llm import decontamination, exact_dedup, queries, simhash
+from realtyflow.llm import decontamination, exact_dedup, quality, queries, simhash
 from realtyflow.llm.storage import stored
 
 
@@ -17,7 +17,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labelled = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return queries.classify_documents(docs, labelled, labels).filter("kept").select(*docs.columns)
+    return quality.drop_rejected(docs, queries.classify_documents(docs, labelled, labels))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,51 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.llm.storage import stored
+from realtyflow.llm.encoding import slices
+from realtyflow.llm.language_model import words_of
+from realtyflow.llm.storage import stored, without
 
 #: Labelled documents the text classifier is fitted on, at most.
 TRAINING_ROWS = 8000
 
-FEATURES = 1 << 17
+#: Features it may use, so its size is bounded.
+VOCABULARY = 100_000
 
 
-def _features(text: Column) -> Column:
-    """Words in lower case, each also as its shape: letters as ``a`` or ``A``, digits as ``0``."""
-    text = F.coalesce(text, F.lit(""))
-    shapes = F.regexp_replace(F.regexp_replace(text, r"\p{Lu}+", "A"), r"[\p{Ll}\p{Lo}]+", "a")
-    shapes = F.array_distinct(F.split(F.regexp_replace(shapes, "[0-9]+", "0"), r"\s+"))
-    plain = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    return F.concat(plain, F.transform(shapes, lambda s: F.concat(F.lit("shape "), s)))
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Features of texts: text number and feature number of each distinct pair, and the features' names.
 
-
-_HASHING = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
+    A text has the words in it, without punctuation, and their shapes: letters
+    as ``a``, digits as ``0``, the rest as it is.
+    """
+    bounds, distinct, index = words_of(texts)
+    plain = pc.replace_substring_regex(distinct, r"[^\pL\pN]+", "")
+    shapes = pc.replace_substring_regex(pc.replace_substring_regex(distinct, r"\pL+", "a"), r"\pN+", "0")
+    shapes = pc.binary_join_element_wise("shape", shapes, " ")
+    names = pa.concat_arrays([plain, shapes.cast(plain.type)]).dictionary_encode()
+    numbers = names.indices.to_numpy().astype(np.int64).reshape(2, -1)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    pairs = np.unique(np.concatenate([text * len(names.dictionary) + row[index] for row in numbers]))
+    return *np.divmod(pairs, max(1, len(names.dictionary))), names.dictionary
 
 
-def _vectors(docs: DataFrame) -> DataFrame:
-    return _HASHING.transform(docs.withColumn("tokens", _features(F.col("text")))).drop("tokens")
+def _listed_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (rows for batch in batches for rows in slices(batch)):
+        text, feature, names = text_features(batch.column(0))
+        bounds = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(bounds), names.take(pa.array(feature)).cast(pa.string()))
+        yield pa.RecordBatch.from_arrays([tokens, batch.column(1)], names=["tokens", "label"])
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A fitted text classifier and the share of good documents it was fitted on."""
+    """Weights of text features, and the share of good documents the classifier was fitted on."""
 
-    model: LogisticRegressionModel
+    weights: dict[str, float]
+    intercept: float
     good_share: float
 
-    def evidence(self, docs: DataFrame, name: str) -> DataFrame:
-        """Add column ``name``: by how much the text alone moves the log-odds of a good document."""
-        model = self.model.copy().setFeaturesCol("features").setProbabilityCol("p").setPredictionCol("").setRawPredictionCol("")
-        scored = model.transform(_vectors(docs))
-        p = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), vector_to_array("p")[1]))
-        return scored.withColumn(name, _log_odds(p) - _log_odds(F.lit(self.good_share))).drop("features", "p")
+    def evidence(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``evidence`` in place of ``text``: how much the text moves the log-odds of a good document."""
+        names, start = list(self.weights), self.intercept - float(np.log(self.good_share / (1 - self.good_share)))
+        weights = np.array([*self.weights.values(), 0.0])
+        others = [c for c in docs.columns if c != "text"]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = pa.array(names, pa.large_string())
+            for batch in (rows for batch in batches for rows in slices(batch, 4000)):
+                text, feature, found = text_features(batch.column("text"))
+                place = pc.fill_null(pc.index_in(found, value_set=known), -1).to_numpy()
+                moved = np.bincount(text, weights[place][feature], minlength=batch.num_rows) + start
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in others), pa.array(moved)], names=[*others, "evidence"]
+                )
+
+        schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
+        return docs.mapInArrow(run, f"{schema}evidence double")
 
 
 def _log_odds(p: Column) -> Column:
@@ -67,8 +95,11 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     share = sample.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):
         raise ValueError("the labelled documents must hold both good and bad ones")
-    fitted = LogisticRegression(regParam=0.01, maxIter=40).fit(_vectors(sample).select("features", "label"))
-    return TextClassifier(fitted, share)
+    listed = stored(sample.mapInArrow(_listed_features, "tokens array<string>, label double"), "labelled-features")
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY, minDF=3, binary=True).fit(listed)
+    fitted = LogisticRegression(regParam=0.01, maxIter=40).fit(counter.transform(listed).select("features", "label"))
+    weights = dict(zip(counter.vocabulary, fitted.coefficients.toArray().tolist()))
+    return TextClassifier(weights, fitted.intercept, share)
 
 
 def site_shares(scored: DataFrame) -> DataFrame:
@@ -106,20 +137,24 @@ def _strength(sites: DataFrame, mean: float) -> float:
 
 
 def classify(docs: DataFrame, classifier: TextClassifier, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability of a good document, and ``kept``, whether it reaches ``threshold``.
+    """``doc_id``, ``quality_score`` (probability of a good document) and ``kept`` (it reaches ``threshold``).
 
     The text's evidence is added to the log-odds of its site's share of good
     documents, see ``site_shares``.
 
     A null text counts as empty; null hosts and paths are sites of their own.
-    Repeated rows get the same score, and an empty table gives no rows.  All
-    columns are kept; existing ones of the two names are replaced.
+    Every row gets its score, repeated rows and null ``doc_id`` included.  An
+    empty table gives no rows.
     """
-    docs = docs.drop("quality_score", "kept")
-    placed = classifier.evidence(docs.withColumns({"_host": host, "_path": path}), "_evidence")
-    p = 1 / (1 + F.exp(-(F.col("_evidence") + _log_odds(F.lit(classifier.good_share)))))
-    shares = stored(site_shares(placed.select(F.col("_host").alias("host"), F.col("_path").alias("path"), p.alias("p"))), "sites")
-    same = placed["_host"].eqNullSafe(shares.host) & placed["_path"].eqNullSafe(shares.path)
-    score = 1 / (1 + F.exp(-(F.col("_evidence") + _log_odds(F.col("path_share")))))
-    joined = placed.join(shares, same).withColumn("quality_score", score)
-    return joined.select(*docs.columns, "quality_score", (F.col("quality_score") >= threshold).alias("kept"))
+    placed = stored(classifier.evidence(docs.select("doc_id", host.alias("host"), path.alias("path"), "text")), "evidence")
+    p = 1 / (1 + F.exp(-(F.col("evidence") + _log_odds(F.lit(classifier.good_share)))))
+    shares = stored(site_shares(placed.select("host", "path", p.alias("p"))), "sites")
+    same = placed.host.eqNullSafe(shares.host) & placed.path.eqNullSafe(shares.path)
+    score = 1 / (1 + F.exp(-(F.col("evidence") + _log_odds(F.col("path_share")))))
+    scored = placed.join(shares, same).select("doc_id", score.alias("quality_score"))
+    return scored.withColumn("kept", F.col("quality_score") >= threshold)
+
+
+def drop_rejected(docs: DataFrame, classified: DataFrame) -> DataFrame:
+    """``docs`` without those that ``classified`` rejects, all columns kept."""
+    return without(docs, classified.filter("not kept"))

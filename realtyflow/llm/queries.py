@@ -39,11 +39,11 @@ def _tokenizer(name: str, tokenizers: str | None) -> str:
 def classified_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document: ``doc_id, quality_score, kept``."""
     docs = _table(spark, root, "documents")
-    return classify_documents(docs, docs, _table(spark, root, "labels")).select("doc_id", "quality_score", "kept")
+    return classify_documents(docs, docs, _table(spark, root, "labels"))
 
 
 def classify_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` classified with a model of the ``labelled`` documents; a site is a source, its paths are languages."""
+    """Quality of ``docs`` by a model of the ``labelled`` documents; a site is a source, its paths are languages."""
     classifier = quality.fit_text_classifier(labelled, labels)
     return quality.classify(docs, classifier, host=F.col("source"), path=F.col("lang"))
 

@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from realtyflow.llm.encoding import slices
 from realtyflow.llm.language_model import words_of
 from realtyflow.llm.storage import stored
 
@@ -18,7 +20,6 @@ GRAM, GRAMS = 8, 16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_HIGHEST = np.uint64((1 << 64) - 1)
 
 #: Stands for a null ``doc_id`` while suffixes are compared.
 _NO_ID = -(1 << 63)
@@ -36,21 +37,26 @@ def _window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each position on."""
     if len(codes) < length:
         return np.zeros(0, np.uint64)
-    sums = np.concatenate([[0], np.cumsum(codes * _powers(_BASE, len(codes)), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
     hashes = (sums[length:] - sums[:-length]) * _powers(_INVERSE, len(codes) - length + 1)
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def minimisers(codes: np.ndarray) -> np.ndarray:
-    """Positions whose gram is the smallest in some window of ``GRAMS`` grams."""
+def minimisers(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Positions whose gram is the smallest in some window of ``GRAMS`` grams.
+
+    ``ends`` has the end of each position's text; no window reaches beyond it.
+    """
     grams = _window_hashes(codes, GRAM)
     if len(grams) < GRAMS:
         return np.zeros(0, np.int64)
     least = grams
     for step in (1, 2, 4, 8):
         least = np.minimum(least[:-step], least[step:])
+    least[np.arange(len(least)) + GRAM + GRAMS - 1 > ends[: len(least)]] = 0
     edge = np.zeros(GRAMS - 1, np.uint64)
     most = np.concatenate([edge, least, edge])
     for step in (1, 2, 4, 8):
@@ -69,35 +75,36 @@ def suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     head = min_words - reach
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for batch in batches for rows in slices(batch, 2000)):
             bounds, distinct, index = words_of(batch.column(1))
             hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
             codes = hashes[index]
-            for i, doc_id in enumerate(batch.column(0).to_pylist()):
-                own = codes[bounds[i] : bounds[i + 1]]
-                heads = _window_hashes(own, head)
-                at = minimisers(own)
-                at = at[at < len(heads)]
-                if not len(at):
-                    continue
-                # Code 0 stands for what lies outside the text, where no match goes on.
-                short = np.concatenate([np.zeros(reach), (own & np.uint64(0xFFFF)) | np.uint64(1), np.zeros(reach)]).astype("<u2")
-                views = np.lib.stride_tricks.sliding_window_view(short, reach)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(heads[at].view(np.int64)),
-                        _fixed(views[at + reach + head]),
-                        pa.array(np.full(len(at), _NO_ID if doc_id is None else doc_id)),
-                        pa.array(at.astype(np.int32)),
-                        _fixed(views[at][:, ::-1]),
-                    ],
-                    names=["head", "after", "doc_id", "at", "before"],
-                )
+            lengths = np.diff(bounds)
+            starts, ends = np.repeat(bounds[:-1], lengths), np.repeat(bounds[1:], lengths)
+            at = minimisers(codes, ends)
+            at = at[at + head <= ends[at]]
+            short = np.pad((codes & np.uint64(0xFFFF)).astype("<u2") | np.uint16(1), reach)
+            views, place = np.lib.stride_tricks.sliding_window_view(short, reach), np.arange(reach)
+            # Code 0 stands for what lies outside the text, where no match goes on.
+            after = views[at + head + reach] * ((at + head)[:, None] + place < ends[at][:, None])
+            before = views[at][:, ::-1] * (at[:, None] - 1 - place >= starts[at][:, None])
+            ids = np.repeat(pc.fill_null(batch.column(0), _NO_ID).to_numpy(), lengths)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(_window_hashes(codes, head)[at].view(np.int64)),
+                    _fixed(after),
+                    pa.array(ids[at]),
+                    pa.array((at - starts[at]).astype(np.int32)),
+                    _fixed(before),
+                ],
+                names=["head", "after", "doc_id", "at", "before"],
+            )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SUFFIX_SCHEMA)
 
 
 def _fixed(rows: np.ndarray) -> pa.Array:
+    rows = rows.astype("<u2")
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1] * 2
     return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
 
