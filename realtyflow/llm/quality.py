@@ -33,7 +33,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     bounds, distinct, index = words_of(texts)
     plain = pc.replace_substring_regex(distinct, r"[^\pL\pN]+", "")
     shapes = pc.replace_substring_regex(pc.replace_substring_regex(distinct, r"\pL+", "a"), r"\pN+", "0")
-    shapes = pc.binary_join_element_wise("shape", shapes, " ")
+    shapes = pc.binary_join_element_wise(*(pa.scalar(x, distinct.type) if isinstance(x, str) else x for x in ("shape", shapes, " ")))
     names = pa.concat_arrays([plain, shapes.cast(plain.type)]).dictionary_encode()
     numbers = names.indices.to_numpy().astype(np.int64).reshape(2, -1)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
