@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.llm.storage import without
+from realtyflow.llm.storage import stored, without
 
 #: Word positions that a seed compares; the others may differ.  Between them the masks
 #: hit every stretch of 15 words in which any 3 were replaced.
@@ -15,8 +17,8 @@ SPAN = 6
 #: Words of a passage that are compared around a hit.
 WINDOW = 30
 
-#: Seeds that are sent to all tasks at once, some 300 bytes each.
-SEEDS_PER_BLOCK = 200_000
+#: Seeds that are sent to all tasks at once, some 50 bytes each.
+SEEDS_PER_BLOCK = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -25,28 +27,23 @@ def words(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, *carried: str) -> DataFrame:
-    """One row per position and mask of ``text``: ``at``, ``seed`` and the carried columns.
-
-    Each position gets its own few words, so no row carries the text's word array.
-    """
-    listed = rows.select(*carried, words(F.col("text")).alias("words"))
-    shifted = F.arrays_zip(*(F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(SPAN)))
-    placed = listed.select(*carried, F.posexplode(shifted).alias("at", "near"))
-    seeds = F.array(*(F.xxhash64(F.lit(m), *(F.col(f"near.w{i}") for i in mask)) for m, mask in enumerate(MASKS)))
-    whole = placed.filter(F.col(f"near.w{SPAN - 1}").isNotNull())
-    return whole.select(*carried, "at", F.explode(seeds).alias("seed"))
+    """One row per position and mask of ``text``: ``at``, ``seed`` and the carried columns, which should be narrow."""
+    hashed = rows.select(*carried, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    last = F.size("words") - SPAN
+    seeds = F.transform(
+        F.when(last >= 0, F.sequence(F.lit(0), last)),
+        lambda i: F.array(*(F.xxhash64(F.lit(m), *(F.get("words", i + k) for k in mask)) for m, mask in enumerate(MASKS))),
+    )
+    placed = hashed.select(*carried, F.posexplode(seeds).alias("at", "seeds"))
+    return placed.select(*carried, "at", F.explode("seeds").alias("seed"))
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Seeds of all passages, each with the words around it and its place among them."""
-    passage = words(F.col("text"))
-    begin = F.greatest(F.lit(0), F.least(F.col("at") - (WINDOW - SPAN) // 2, F.size(passage) - WINDOW))
-    return _seeds(benchmark, "item_id", "text").select(
-        "seed",
-        "item_id",
-        begin.alias("item_start"),
-        (F.col("at") - begin).alias("lead"),
-        F.slice(passage, begin + 1, F.lit(WINDOW)).alias("passage"),
+    """Seeds of all passages, each with its place in the ``WINDOW`` words around it and the window's start."""
+    sizes = benchmark.select("item_id", "text", F.size(words(F.col("text"))).alias("size"))
+    begin = F.greatest(F.lit(0), F.least(F.col("at") - (WINDOW - SPAN) // 2, F.col("size") - WINDOW))
+    return _seeds(sizes, "item_id", "size").select(
+        "seed", "item_id", begin.alias("item_start"), (F.col("at") - begin).alias("lead")
     )
 
 
@@ -62,25 +59,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     replaced, not inserted or left out.
 
     Null and empty texts match nothing, and neither do passages of fewer than
-    six words.  Repeated rows give one row.  The benchmark is sent to the tasks
+    six words.  Repeated rows give one row, rows with a null ``doc_id`` none.  The benchmark is sent to the tasks
     in blocks of bounded size, so one that is too large for a block costs another
     pass over the documents.
     """
     seeds = benchmark_seeds(benchmark)
     blocks = -(-seeds.count() // SEEDS_PER_BLOCK) or 1
-    rows = _seeds(docs, "doc_id", "text")
-    start = F.col("at") - F.col("lead")
-    around = F.slice(words(F.col("text")), F.greatest(start, F.lit(0)) + 1, F.lit(WINDOW))
-    aligned = F.slice("passage", F.greatest(-start, F.lit(0)) + 1, F.lit(WINDOW))
-    equal = F.size(F.filter(F.zip_with(around, aligned, lambda a, b: a == b), lambda same: same))
-    found = None
+    rows, hits = _seeds(docs, "doc_id"), []
     for block in range(blocks):
         part = seeds.filter(F.pmod(F.col("seed"), F.lit(blocks)) == block)
-        hits = rows.join(F.broadcast(part), "seed").select(
-            "doc_id", "item_id", start.alias("start_word"), F.size("passage").alias("n_words"), equal.alias("n_equal")
-        )
-        hits = hits.filter(F.col("n_equal") >= similarity * F.col("n_words"))
-        found = hits if found is None else found.union(hits)
+        start = (F.col("at") - F.col("lead")).alias("start_word")
+        hits.append(rows.join(F.broadcast(part), "seed").select("doc_id", "item_id", "item_start", start))
+    places = stored(reduce(DataFrame.union, hits).distinct(), "seed-hits")
+
+    passages = benchmark.select("item_id", words(F.col("text")).alias("item_words"))
+    windows = places.join(passages, "item_id").withColumn("passage", F.slice("item_words", F.col("item_start") + 1, F.lit(WINDOW)))
+    around = F.slice(words(F.col("text")), F.greatest(F.col("start_word"), F.lit(0)) + 1, F.lit(WINDOW))
+    aligned = F.slice("passage", F.greatest(-F.col("start_word"), F.lit(0)) + 1, F.lit(WINDOW))
+    equal = F.size(F.filter(F.zip_with(around, aligned, lambda a, b: a == b), lambda same: same))
+    compared = docs.select("doc_id", "text").join(windows.drop("item_words"), "doc_id")
+    found = compared.select("doc_id", "item_id", "start_word", F.size("passage").alias("n_words"), equal.alias("n_equal"))
+    found = found.filter(F.col("n_equal") >= similarity * F.col("n_words"))
     best = F.max_by(F.struct("start_word", "n_words", "n_equal"), F.struct("n_equal", -F.col("start_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
