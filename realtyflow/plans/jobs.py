@@ -149,7 +149,8 @@ def silver_to_gold(spark: SparkSession, listings: DataFrame, areas: DataFrame, g
     }
     for name, df in outputs.items():
         write_csv(df, paths[name])
-    write_csv(outputs["mean_price_per_bedrooms"], paths["address"], single_file=True)
+    write_csv(outputs["mean_price_per_bedrooms"], paths["address"], single_file=True,
+              order_by=[F.col("Bedrooms").asc_nulls_first()])
     counted = readback_counts(spark, paths)
     return counted.select("table", "rows")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from realtyflow.columns import SILVER_AREAS_SCHEMA, SILVER_LISTINGS_SCHEMA
 from realtyflow.plans.gold import price_by_bedrooms
@@ -30,7 +31,7 @@ def csv_sink_delimited(spark: SparkSession, root: str) -> DataFrame:
 
 def _single_file_report(spark: SparkSession, root: str, folder: str) -> DataFrame:
     path = f"{run_folder(spark, folder)}/{folder}"
-    write_csv(price_by_bedrooms(spark, root), path, single_file=True)
+    write_csv(price_by_bedrooms(spark, root), path, single_file=True, order_by=[F.col("Bedrooms").asc_nulls_first()])
     return read_csv(spark, path, schema=BEDROOM_REPORT_SCHEMA)
 
 

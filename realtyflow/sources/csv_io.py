@@ -9,7 +9,7 @@ report as exactly one part file, keeping the order of a sorted input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,15 +46,18 @@ def write_csv(
     single_file: bool = False,
     mode: str = "overwrite",
     header: bool = True,
+    order_by: list[Column] | None = None,
     **options: str,
 ) -> None:
     """Write ``df`` as a CSV folder with a header.
 
-    ``single_file`` coalesces to one partition without a shuffle, which keeps
-    the row order of a sorted input; use it only for small reports.
+    ``single_file`` writes one partition, sorted by ``order_by``; use it only
+    for small reports.
     """
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
     writer = df.write.mode(mode).option("sep", sep).option("header", header)
     for key, value in options.items():
         writer = writer.option(key, value)

@@ -50,7 +50,9 @@ def read_feed(
     types, otherwise they stay text exactly as read (quotes removed, spaces
     kept, empty field null).
     """
-    reader = spark.read.option("sep", sep).option("header", header).option("recursiveFileLookup", True)
+    # A quote inside a quoted field is doubled; a backslash is an ordinary character.
+    reader = spark.read.option("sep", sep).option("header", header).option("escape", '"')
+    reader = reader.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     text = reader.option("inferSchema", False).csv(path)
