@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
 from realtyflow.functions.intervals import edge, interval_index
-from realtyflow.functions.numbers import clean_value, decimal_comma_number, finite_or_null
+from realtyflow.functions.numbers import decimal_comma_number, finite_or_null
 
-__all__ = ["clean_value", "decimal_comma_number", "edge", "finite_or_null", "interval_index"]
+__all__ = ["decimal_comma_number", "edge", "finite_or_null", "interval_index"]

@@ -45,8 +45,3 @@ def finite_or_null(c: str | Column) -> Column:
     """The value, or null when it is NaN.  Statistics skip nulls but not NaN."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
-
-
-def clean_value(c: str | Column, numeric: bool = True) -> Column:
-    """Null-and-NaN guard used by the statistics: NaN counts as missing."""
-    return finite_or_null(c) if numeric else _col(c)

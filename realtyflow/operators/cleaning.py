@@ -1,4 +1,4 @@
-"""Row filters and column repairs of the silver layer."""
+"""Row filters of the silver layer."""
 
 from __future__ import annotations
 
@@ -8,17 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from realtyflow.functions.numbers import decimal_comma_number
-
 _FLOATING = (T.DoubleType, T.FloatType)
 
 
-def parse_decimal_comma(df: DataFrame, cols: list[str] | str, dtype: str = "double") -> DataFrame:
-    """Replace decimal-comma text columns by numbers; bad text becomes null."""
-    cols = [cols] if isinstance(cols, str) else cols
-    return df.withColumns({c: decimal_comma_number(c, dtype) for c in cols})
-
-
 def present(df: DataFrame, column: str) -> Column:
     """True when ``column`` holds a value: not null and, for floating columns, not NaN."""
     c = F.col(column)

@@ -40,9 +40,9 @@ def grid_extent(df: DataFrame, lon: str = "longitude", lat: str = "latitude") ->
     )
 
 
-def extent_value(extent: DataFrame) -> dict:
-    """The one-row extent, computed now, as a dict of floats."""
-    return extent.first().asDict()
+def extent_value(extent: DataFrame | dict) -> dict:
+    """The one-row extent, computed now, as a dict of floats; such a dict is returned as it is."""
+    return extent if isinstance(extent, dict) else extent.first().asDict()
 
 
 def _axis(e: dict, axis: str) -> tuple[Column, Column]:
@@ -90,7 +90,7 @@ def build_grid(extent: DataFrame, edges: int = GRID_EDGES) -> DataFrame:
 
 def place_on_grid(
     df: DataFrame,
-    extent: DataFrame,
+    extent: DataFrame | dict,
     lon: str = "longitude",
     lat: str = "latitude",
     edges: int = GRID_EDGES,
@@ -116,6 +116,22 @@ def place_on_grid(
     return placed.withColumns(cols).drop("_i_lat", "_i_lon")
 
 
+def place_inside(df: DataFrame, extent: DataFrame | dict, lon: str = "longitude", lat: str = "latitude",
+                 edges: int = GRID_EDGES) -> DataFrame:
+    """The rows that lie in a cell, with its id and centre.
+
+    Rows outside are filtered by their coordinates, and the id is never null.
+    Spark then has no null check on the id to push below the placement, which
+    would repeat its arithmetic in every filter.
+    """
+    e = extent_value(extent)
+    for column, axis in ((lon, "lon"), (lat, "lat")):
+        low, high = _axis(e, axis)
+        df = df.filter((F.col(column) > low) & (F.col(column) <= high))
+    placed = place_on_grid(df, e, lon, lat, edges)
+    return placed.withColumn(CELL_ID, F.coalesce(CELL_ID, F.lit(0)))
+
+
 def assign_cell(df: DataFrame, extent: DataFrame, lon: str = "longitude", lat: str = "latitude",
                 edges: int = GRID_EDGES) -> DataFrame:
     """Add only ``district_number``: the cell holding the point, or null."""

@@ -52,6 +52,34 @@ def band_summary(df: DataFrame, column: str = "price", other: str = "Rooms", bin
     )
 
 
+def size_totals(df: DataFrame, sizes: list[str], value: str = "price") -> DataFrame:
+    """Rows, non-null values and their total per combination of ``sizes``, from which several reports follow."""
+    return df.groupBy(*sizes).agg(
+        F.count(F.lit(1)).alias("listings"), F.count(value).alias("valued"), F.sum(value).alias("total")
+    )
+
+
+def mean_of_totals(totals: DataFrame, key: str, alias: str = "mean_price") -> DataFrame:
+    """As ``mean_by``, from ``size_totals``."""
+    mean = F.try_divide(F.sum("total"), F.sum("valued"))
+    return totals.groupBy(key).agg(mean.alias(alias)).orderBy(F.col(key).asc())
+
+
+def frequency_of_totals(totals: DataFrame, key: str) -> DataFrame:
+    """As ``frequency``, from ``size_totals``."""
+    return totals.groupBy(key).agg(F.sum("listings").alias("count")).orderBy(F.col(key).desc())
+
+
+def band_means_of_totals(totals: DataFrame, by: str, value: str = "price", bins: int = BAND_COUNT) -> DataFrame:
+    """As ``band_means``, from ``size_totals``."""
+    binned = equal_width_bins(totals, by, bins, "_bin").filter(F.col("_bin").isNotNull())
+    out = binned.groupBy("_bin").agg(
+        (F.sum(F.col(by) * F.col("listings")) / F.sum("listings")).alias(by),
+        F.try_divide(F.sum("total"), F.sum("valued")).alias(value),
+    )
+    return out.orderBy(F.col(value).desc()).drop("_bin")
+
+
 def cell_stats(df: DataFrame, value: str = "price", lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Per grid cell holding rows: count, mean, max and min of ``value``, mean position, centre."""
     placed = df.filter(F.col(CELL_ID).isNotNull())

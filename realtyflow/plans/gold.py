@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realtyflow.columns import AREA_COLUMNS, CELL_ID, CELL_LAT, CELL_LON, LISTING_COLUMNS
-from realtyflow.operators import grid, reports, stats
+from realtyflow.columns import CELL_ID, CELL_LAT, CELL_LON
+from realtyflow.operators import colocation, grid, reports, stats
 from realtyflow.operators.binning import equal_width_bins as add_bin
 from realtyflow.operators.cleaning import drop_incomplete, located
-from realtyflow.operators.colocation import colocated_mean as colocated_mean_op
-from realtyflow.operators.colocation import join_on_cell
 from realtyflow.operators.outliers import sigma_filter, trim_report
 from realtyflow.plans.layers import (
     TRIM_COLUMNS,
@@ -56,20 +56,37 @@ def outlier_trim_report(spark: SparkSession, root: str) -> DataFrame:
     return trim_report(silver_listings_of(spark, root), TRIM_COLUMNS, TRIM_SIGMAS)
 
 
+#: Groups of the box-plot figures: before and after trimming.
+BOX_GROUPS = ["stage", "column"]
+
+
+def _box_values(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked values of price and rooms before and after trimming."""
+    stages = {"before": silver_listings_of(spark, root), "after": clean_listings_of(spark, root)}
+    before, after = (
+        stats.value_counts(table, TRIM_COLUMNS).select(F.lit(stage).alias("stage"), "*") for stage, table in stages.items()
+    )
+    return stats.rank_values(before.union(after), BOX_GROUPS)
+
+
+def _every_box(spark: SparkSession, found: DataFrame, **other: tuple) -> DataFrame:
+    """``found`` with a row for every stage and column, also for those without values; their counts are 0."""
+    values = {"stage": ("before", "after"), "column": tuple(TRIM_COLUMNS), **other}
+    rows = spark.createDataFrame(list(product(*values.values())), ", ".join(f"`{name}` string" for name in values))
+    return rows.join(found, list(values), "left")
+
+
 def box_summary(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot figures of price and rooms before and after trimming."""
-    parts = []
-    for stage, table in (("before", silver_listings_of(spark, root)), ("after", clean_listings_of(spark, root))):
-        for column in ("price", "Rooms"):
-            parts.append(
-                stats.box_summary(table, column).select(
-                    F.lit(stage).alias("stage"), F.lit(column).alias("column"), "*"
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    boxes = stats.box_summary(_box_values(spark, root), BOX_GROUPS)
+    return _every_box(spark, boxes).fillna(0, ["n", "beyond"])
+
+
+def box_figure_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """How many prices and room counts lie below, at and above each box-plot figure, to check the figures by counting."""
+    values = _box_values(spark, root)
+    ranks = stats.figure_ranks(values, stats.box_summary(values, BOX_GROUPS), BOX_GROUPS)
+    return _every_box(spark, ranks, figure=stats.BOX_FIGURES).fillna(0, ["below", "equal", "above"])
 
 
 # --- price and supply reports ------------------------------------------------
@@ -226,7 +243,7 @@ def grid_misses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cell_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cell_stats(grid_centres(spark, root))
+    return reports.cell_stats(grid.place_inside(clean_listings_of(spark, root), area_extent_of(spark, root)))
 
 
 def cell_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -250,20 +267,22 @@ def cell_min_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cell_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Complete areas and complete clean listings that lie in a grid cell."""
     areas = silver_areas_of(spark, root)
-    extent = grid.grid_extent(areas)
-    left = placed_areas(areas, extent)
-    right = placed_listings(clean_listings_of(spark, root), extent).filter(F.col(CELL_ID).isNotNull())
-    return left, right
+    extent = grid.extent_value(grid.grid_extent(areas))
+    return grid.place_inside(areas, extent), grid.place_inside(drop_incomplete(clean_listings_of(spark, root)), extent)
 
 
 def grid_colocation_join(spark: SparkSession, root: str) -> DataFrame:
     """Every complete pair of a silver area and a clean listing in the same cell."""
-    left, right = _cell_sides(spark, root)
-    return drop_incomplete(join_on_cell(left, right))
+    return colocation.join_on_cell(*_cell_sides(spark, root))
+
+
+def colocation_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Areas, listings, pairs and mean price per cell and ocean proximity."""
+    return colocation.colocation_cells(*_cell_sides(spark, root))
 
 
 def colocated_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean clean price per ocean proximity over the area and listing pairs of each cell."""
-    left, right = _cell_sides(spark, root)
-    return colocated_mean_op(left.select(*AREA_COLUMNS, CELL_ID, CELL_LAT, CELL_LON), right)
+    return colocation.colocated_mean(colocation_cells(spark, root))

@@ -36,13 +36,13 @@ from realtyflow.plans.layers import (
     area_stats,
     coverage_points,
     listing_feed,
-    placed_listings,
     to_clean_listings,
     to_silver_areas,
     to_silver_listings,
 )
 from realtyflow.session import run_folder
 from realtyflow.sources.csv_io import read_csv, readback_counts, write_csv
+from realtyflow.sources.tables import stored
 
 log = logging.getLogger(__name__)
 
@@ -131,17 +131,19 @@ def silver_to_gold(spark: SparkSession, listings: DataFrame, areas: DataFrame, g
     # Every report starts from the written clean table: the trims run once and
     # the lineage of the reports is cut at the written folder.
     clean = read_csv(spark, paths["stocks_clean_initial_df"], schema=SILVER_LISTINGS_SCHEMA)
-    cells = reports.cell_stats(placed_listings(clean, grid.grid_extent(areas)))
+    # Two small tables, each aggregated once, feed all reports on listings.
+    sizes = stored(reports.size_totals(clean, ["Rooms", "Bedrooms"]), "size-totals")
+    cells = stored(reports.cell_stats(grid.place_inside(clean, grid.grid_extent(areas))), "cell-stats")
     outputs = {
-        "mean_price_per_rooms": reports.mean_by(clean, "Rooms", "price", "mean_price"),
-        "mean_price_per_bedrooms": reports.mean_by(clean, "Bedrooms", "price", "mean_price"),
+        "mean_price_per_rooms": reports.mean_of_totals(sizes, "Rooms"),
+        "mean_price_per_bedrooms": reports.mean_of_totals(sizes, "Bedrooms"),
         "mean_price_per_district": reports.cell_price(cells, "mean"),
         "max_price_per_district": reports.cell_price(cells, "max"),
         "min_price_per_district": reports.cell_price(cells, "min"),
-        "most_house_per_rooms": reports.frequency(clean, "Rooms"),
-        "most_house_per_bedrooms": reports.frequency(clean, "Bedrooms"),
-        "rooms_per_price_range": reports.band_means(clean, "Rooms"),
-        "bedrooms_per_price_range": reports.band_means(clean, "Bedrooms"),
+        "most_house_per_rooms": reports.frequency_of_totals(sizes, "Rooms"),
+        "most_house_per_bedrooms": reports.frequency_of_totals(sizes, "Bedrooms"),
+        "rooms_per_price_range": reports.band_means_of_totals(sizes, "Rooms"),
+        "bedrooms_per_price_range": reports.band_means_of_totals(sizes, "Bedrooms"),
         "median_house_value_per_location": reports.mean_by(
             areas, "ocean_proximity", "median_house_value", "median_house_value",
             descending=True, order_by="median_house_value",
@@ -151,7 +153,9 @@ def silver_to_gold(spark: SparkSession, listings: DataFrame, areas: DataFrame, g
         write_csv(df, paths[name])
     write_csv(outputs["mean_price_per_bedrooms"], paths["address"], single_file=True,
               order_by=[F.col("Bedrooms").asc_nulls_first()])
-    counted = readback_counts(spark, paths)
+    schemas = {name: df.schema for name, df in outputs.items()}
+    schemas |= {"stocks_clean_initial_df": clean.schema, "address": schemas["mean_price_per_bedrooms"]}
+    counted = readback_counts(spark, paths, schemas=schemas)
     return counted.select("table", "rows")
 
 

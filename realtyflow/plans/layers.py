@@ -11,12 +11,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from realtyflow.columns import AREA_COLUMNS, CELL_ID, LISTING_COLUMNS
+from realtyflow.columns import AREA_COLUMNS, LISTING_COLUMNS
 from realtyflow.functions.numbers import decimal_comma_number
-from realtyflow.operators.cleaning import drop_incomplete, located
-from realtyflow.operators.grid import grid_extent, place_on_grid
+from realtyflow.operators.cleaning import drop_incomplete
+from realtyflow.operators.grid import grid_extent, place_inside, place_on_grid
 from realtyflow.operators.outliers import trim_outliers
 from realtyflow.sources.tables import landing_table
 
@@ -81,8 +80,4 @@ def placed_listings(clean: DataFrame, extent: DataFrame) -> DataFrame:
 
 def placed_areas(areas: DataFrame, extent: DataFrame) -> DataFrame:
     """Silver areas inside the grid, with cell id and centre."""
-    return place_on_grid(areas, extent).filter(F.col(CELL_ID).isNotNull())
-
-
-def located_clean(clean: DataFrame) -> DataFrame:
-    return located(clean)
+    return place_inside(areas, extent)

@@ -1,6 +1,6 @@
 import os
 
-from realtyflow.operators.stats import exact_quartiles
+from realtyflow.operators.stats import percentiles, rank_values
 from realtyflow.sources.landing import read_feed
 from realtyflow.streaming.area_stream import area_stream, sample_schema, start_parquet_sink
 
@@ -47,6 +47,6 @@ def test_quoted_fields_in_stream(spark, tmp_path):
 
 
 def test_exact_quartiles_interpolate(spark):
-    counts = spark.createDataFrame([(v, 1) for v in (1.0, 2.0, 4.0, 8.0, 9.0, 100.0)], "v double, c long")
-    found = exact_quartiles(counts)
-    assert [found[k] for k in ("n", "p0", "p1", "p2")] == [6, 2.5, 6.0, 8.75]
+    counts = spark.createDataFrame([("x", v, 1) for v in (1.0, 2.0, 4.0, 8.0, 9.0, 100.0)], "column string, v double, c long")
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    assert tuple(percentiles(rank_values(counts, ["column"]), ["column"], quartiles).first()) == ("x", 6, 2.5, 6.0, 8.75)
