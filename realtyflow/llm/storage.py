@@ -1,23 +1,9 @@
-"""Intermediate tables in the shared working folder."""
+"""Rows kept by the filtering operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from realtyflow.session import run_folder
-
-
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written once as Parquet under the session's shared folder and read back.
-
-    The written copy cuts the lineage: a lost executor costs a re-read, not a
-    re-run of everything before, and the optimiser knows the copy's real size.
-    """
-    spark = table.sparkSession
-    folder = run_folder(spark, name)
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
-
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``dropped``; rows with a null ``doc_id`` stay."""
