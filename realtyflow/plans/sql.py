@@ -22,6 +22,9 @@ silver AS (
   FROM silver_text)
 """
 
+# The same with the agency, the listing and the time of its export.
+EXPORTS = _SILVER.replace("SELECT longitude", "SELECT agency, listing_id, exported_at, longitude")
+
 # Clean listings: three-sigma trim on price, then on rooms over the survivors.
 _CLEAN = _SILVER + """,
 price_stats AS (
@@ -166,7 +169,7 @@ FROM clean c JOIN grid g ON c.latitude > g.lat_low AND c.latitude <= g.lat_high
 GROUP BY g.district_number, g.district_plt_lat, g.district_plt_lon"""
 
 # Every complete (area, listing) pair of a cell, then the plain mean over the pairs.
-COLOCATED_MEAN_SQL = "WITH " + _CLEAN + "," + _GRID + """,
+_PLACED = "WITH " + _CLEAN + "," + _GRID + """,
 placed_areas AS (
   SELECT a.*, g.district_number FROM areas a JOIN grid g
     ON a.latitude > g.lat_low AND a.latitude <= g.lat_high AND a.longitude > g.lon_low AND a.longitude <= g.lon_high),
@@ -174,10 +177,61 @@ placed_listings AS (
   SELECT c.*, g.district_number FROM clean c JOIN grid g
     ON c.latitude > g.lat_low AND c.latitude <= g.lat_high AND c.longitude > g.lon_low AND c.longitude <= g.lon_high
   WHERE c."Bedrooms" IS NOT NULL AND NOT isnan(c.longitude) AND NOT isnan(c.latitude))
-SELECT a.ocean_proximity, count(*) AS pairs, avg(l.price) AS mean_price
+"""
+
+COLOCATED_MEAN_SQL = _PLACED + """SELECT a.ocean_proximity, count(*) AS pairs, avg(l.price) AS mean_price
 FROM placed_areas a JOIN placed_listings l USING (district_number)
 GROUP BY a.ocean_proximity"""
 
+COLOCATION_CELLS_SQL = _PLACED + """
+, a AS (SELECT district_number, ocean_proximity, count(*) AS areas FROM placed_areas GROUP BY ALL),
+l AS (SELECT district_number, count(*) AS listings, avg(price) AS mean_price FROM placed_listings GROUP BY ALL)
+SELECT district_number, ocean_proximity, areas, listings, areas * listings AS pairs, mean_price
+FROM a JOIN l USING (district_number)"""
+
+BOX_FIGURE_RANKS_SQL = "WITH " + _CLEAN + """,
+vals AS (
+  SELECT 'before' AS stage, 'price' AS "column", price AS v FROM silver WHERE NOT isnan(price)
+  UNION ALL SELECT 'before', 'Rooms', "Rooms" FROM silver WHERE "Rooms" IS NOT NULL
+  UNION ALL SELECT 'after', 'price', price FROM clean
+  UNION ALL SELECT 'after', 'Rooms', "Rooms" FROM clean),
+q AS (
+  SELECT stage, "column", quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM vals GROUP BY ALL),
+figures AS (
+  SELECT stage, "column", 'q1' AS figure, q1 AS value FROM q
+  UNION ALL SELECT stage, "column", 'median', median FROM q
+  UNION ALL SELECT stage, "column", 'q3', q3 FROM q
+  UNION ALL SELECT stage, "column", 'low_whisker', min(v) FROM vals JOIN q USING (stage, "column")
+            WHERE v >= q1 - 1.5 * (q3 - q1) GROUP BY ALL
+  UNION ALL SELECT stage, "column", 'high_whisker', max(v) FROM vals JOIN q USING (stage, "column")
+            WHERE v <= q3 + 1.5 * (q3 - q1) GROUP BY ALL)
+SELECT stage, "column", figure, value, count(*) FILTER (WHERE v < value) AS below,
+       count(*) FILTER (WHERE v = value) AS equal, count(*) FILTER (WHERE v > value) AS above
+FROM figures JOIN vals USING (stage, "column") GROUP BY ALL"""
+
+WEEKLY_MARKET_REPORT_SQL = "WITH " + EXPORTS + """,
+w AS (
+  SELECT agency, listing_id, CAST(date_trunc('week', make_timestamp(epoch_us(exported_at))) AS DATE) AS week,
+         min(price) FILTER (WHERE NOT isnan(price)) AS price
+  FROM silver GROUP BY ALL),
+firsts AS (SELECT agency, listing_id, min(week) AS week FROM w GROUP BY ALL),
+earlier AS (
+  SELECT w.agency, w.listing_id, w.week, arg_max(e.price, e.week) AS before
+  FROM w JOIN w e ON e.agency = w.agency AND e.listing_id = w.listing_id AND e.week < w.week AND e.price IS NOT NULL
+  GROUP BY ALL),
+missing AS (
+  SELECT p.agency, p.week + 7 AS week, count(*) AS gone
+  FROM w p LEFT JOIN w n ON n.agency = p.agency AND n.listing_id = p.listing_id AND n.week = p.week + 7
+  WHERE n.agency IS NULL GROUP BY ALL)
+SELECT w.agency, w.week, count(*) AS on_sale, count(f.week) AS new, coalesce(any_value(gone), 0) AS gone,
+       count(*) FILTER (WHERE price < before) AS cheaper, count(*) FILTER (WHERE price > before) AS dearer,
+       median(price) AS median_price
+FROM w LEFT JOIN firsts f ON f.agency = w.agency AND f.listing_id = w.listing_id AND f.week = w.week
+LEFT JOIN earlier e ON e.agency = w.agency AND e.listing_id = w.listing_id AND e.week = w.week
+LEFT JOIN missing m ON m.agency = w.agency AND m.week = w.week
+GROUP BY w.agency, w.week"""
+
 # Line audit of landing files: header lines are those equal to line 1; fields are counted
 # by delimiters left after removing double-quoted sections.
 LANDING_LINE_AUDIT_SQL = """
