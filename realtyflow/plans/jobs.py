@@ -30,7 +30,7 @@ from realtyflow.columns import (
     SILVER_LISTINGS_FLOAT_SCHEMA,
     SILVER_LISTINGS_SCHEMA,
 )
-from realtyflow.operators import grid, quality, reports
+from realtyflow.operators import grid, reports
 from realtyflow.plans.layers import (
     AGENCIES,
     area_stats,
