@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,12 @@ GROUP_SHARE = 0.05
 #: Weight of a group's own word frequencies against those of all training texts.
 OWN_SHARE = 0.95
 
+#: Share of new words taken as a known stem with other marks at its end; the rest are spelled.
+NEW_FORMS = 0.5
+
+#: Marks that end a word without belonging to its stem.
+MARKS = string.punctuation
+
 _LOG10 = math.log(10)
 
 
@@ -78,6 +85,14 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
     return sums.select("word", F.array(*names).alias("counts"), sum(F.col(n) for n in names).alias("n"))
 
 
+def add_stem_counts(words: DataFrame, groups: int) -> DataFrame:
+    """Add ``stem_counts``, how often each group of training rows has the word's stem, whatever marks follow it."""
+    stems = words.withColumn("stem", F.rtrim("word", F.lit(MARKS)))
+    known = stems.filter("n > 0").groupBy("stem").agg(F.array(*(F.sum(F.col("counts")[k]) for k in range(groups))).alias("stem_counts"))
+    none = F.array(*[F.lit(0).cast("long")] * groups)
+    return stems.join(known, "stem", "left").select("word", "counts", "n", F.coalesce("stem_counts", none).alias("stem_counts"))
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(model: bytes):
     from sentencepiece import SentencePieceProcessor
@@ -112,12 +127,16 @@ def piece_weights(words: DataFrame, model: bytes) -> dict[str, float]:
 
 
 def word_log_probability(word: str, weights: dict[str, float], longest: int) -> float:
-    """Natural logarithm of the word's probability, summed over all its segmentations.
+    """Natural logarithm of the word's probability, summed over all its segmentations."""
+    return log_probability(SPACE + word, weights, longest)
 
-    Runs forward over the word: the sum at a position collects every piece that
-    ends there.  A character can also be written as its bytes, so no word is impossible.
+
+def log_probability(text: str, weights: dict[str, float], longest: int) -> float:
+    """Natural logarithm of the probability that pieces spell ``text`` and then end.
+
+    Runs forward over the text: the sum at a position collects every piece that
+    ends there.  A character can also be written as its bytes, so no text is impossible.
     """
-    text = SPACE + word
     sums = [0.0]
     for end in range(1, len(text) + 1):
         terms = [
@@ -135,20 +154,28 @@ def score_words(words: DataFrame, weights: dict[str, float], totals: np.ndarray,
     """Add to each word its base-10 log-probabilities: ``base`` (add-0.1 word model) and ``scores`` (one per group).
 
     A group takes a word whole, mostly with the frequency it has in the group
-    and else with the overall one, or spells it by pieces.  The share of
-    spelling is that of new words met in training.
+    and else with the overall one.  Or the word is new: then it is a known stem
+    with marks spelled by pieces, or spelled by pieces altogether.  The share of
+    new words is that met in training.
     """
     total, longest = int(totals.sum()), max(map(len, weights))
     whole = total / (total + distinct)
 
+    def frequencies(column: pa.Array) -> np.ndarray:
+        counts = column.flatten().to_numpy().reshape(len(column), len(totals))
+        return OWN_SHARE * counts / np.maximum(totals, 1) + (1 - OWN_SHARE) * counts.sum(axis=1, keepdims=True) / max(total, 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ending = lru_cache(10_000)(lambda marks: log_probability(marks, weights, longest))
         for batch in batches:
-            n = batch.column(2).to_numpy()
-            counts = batch.column(1).flatten().to_numpy().reshape(len(n), len(totals))
-            spelled = np.array([word_log_probability(w, weights, longest) for w in batch.column(0).to_pylist()])
-            known = OWN_SHARE * counts / np.maximum(totals, 1) + (1 - OWN_SHARE) * (n / max(total, 1))[:, None]
+            n, words = batch.column(2).to_numpy(), batch.column(0).to_pylist()
+            spelled = np.array([word_log_probability(w, weights, longest) for w in words])
+            marks = np.array([ending(w[len(w.rstrip(MARKS)) :]) for w in words])
             with np.errstate(divide="ignore"):
-                scores = np.logaddexp(np.log(whole * known), (spelled + math.log1p(-whole))[:, None]) / _LOG10
+                new = np.logaddexp(
+                    np.log(NEW_FORMS * frequencies(batch.column(3))) + marks[:, None], (spelled + math.log1p(-NEW_FORMS))[:, None]
+                )
+                scores = np.logaddexp(np.log(whole * frequencies(batch.column(1))), new + math.log1p(-whole)) / _LOG10
             base = np.log10((n + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
             each = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(totals))
             yield pa.RecordBatch.from_arrays(
@@ -156,7 +183,7 @@ def score_words(words: DataFrame, weights: dict[str, float], totals: np.ndarray,
                 names=["word", "n", "base", "scores"],
             )
 
-    return words.select("word", "counts", "n").mapInArrow(run, "word string, n long, base double, scores array<double>")
+    return words.select("word", "counts", "n", "stem_counts").mapInArrow(run, "word string, n long, base double, scores array<double>")
 
 
 def score_texts(docs: DataFrame, model: bytes, group_by: str | None = None) -> DataFrame:
@@ -165,7 +192,7 @@ def score_texts(docs: DataFrame, model: bytes, group_by: str | None = None) -> D
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are the words in lower case, then one end of text.  ``score`` is the
     text's log10 probability: for each word the sum over all its segmentations
-    into pieces of the vocabulary, and the word's own frequency if it was seen.
+    into pieces of the vocabulary, and the frequency of the word or its stem if seen.
     With ``group_by``, a column such as the language, each large group of
     training rows has its own frequencies, and the text's probability is the
     mixture of the groups' ones; the scored row's own value isn't used.
@@ -190,7 +217,8 @@ def score_texts(docs: DataFrame, model: bytes, group_by: str | None = None) -> D
     sums = words.agg(F.count_if(F.col("n") > 0), *(F.coalesce(F.sum(F.col("counts")[k]), F.lit(0)) for k in range(groups))).first()
     totals, distinct = np.array(sums[1:]) + texts, sums[0] + int(texts.any())
     total = int(totals.sum())
-    scored = stored(score_words(words, piece_weights(words, model), totals, max(distinct, 1)), "word-scores")
+    formed = add_stem_counts(words, groups)
+    scored = stored(score_words(formed, piece_weights(words, model), totals, max(distinct, 1)), "word-scores")
     end_base = math.log10((texts.sum() + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
 
     frequent = scored.filter(F.col("n") >= max(1.0, FREQUENT * total)).toArrow().combine_chunks()

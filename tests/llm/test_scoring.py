@@ -38,6 +38,14 @@ def test_text_scores(docs, tokenizers):
     assert language_model.score_texts(rows.limit(0), model).count() == 0
 
 
+def test_known_stem_with_new_marks_beats_a_new_word(docs, tokenizers):
+    model = token_counts.model_of(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    rows = docs([(1, "quorvex runs, quorvex sleeps."), (2, "quorvex."), (3, "quarvox."), (4, "...")])
+    scores = language_model.score_texts(rows.withColumn("trains", F.col("doc_id") < 2), model)
+    found = {r.doc_id: r.score for r in scores.collect()}
+    assert found[2] > found[3] + 1 and math.isfinite(found[4])
+
+
 def test_benchmark_leaks(spark, docs):
     draw = random.Random(2)
     words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
