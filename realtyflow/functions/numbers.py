@@ -34,13 +34,17 @@ def decimal_comma_number(text: str | Column, dtype: str = "double") -> Column:
     """
     if dtype not in ("double", "float"):
         raise ValueError(f"dtype must be 'double' or 'float', not {dtype!r}")
-    # One character mapping and one anchored match per value: text that is
-    # not a number yields an empty capture, which casts to null.
-    repaired = F.translate(_col(text), ",", ".")
-    number = F.regexp_extract(repaired, _NUMBER_TEXT, 1).try_cast("double")
+    number = decimal_point_number(F.translate(_col(text), ",", "."))
     return number.cast("float") if dtype == "float" else number
 
 
+def decimal_point_number(text: str | Column) -> Column:
+    """Parse decimal-point text into a ``double``; bad text gives null."""
+    # One anchored match per value: text that is not a number yields an empty
+    # capture, which casts to null.
+    return F.regexp_extract(_col(text), _NUMBER_TEXT, 1).try_cast("double")
+
+
 def finite_or_null(c: str | Column) -> Column:
     """The value, or null when it is NaN.  Statistics skip nulls but not NaN."""
     c = _col(c)

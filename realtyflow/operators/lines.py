@@ -38,6 +38,27 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
+def data_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """The data lines of every configured feed: ``feed, file_name, line_no, line, malformed``.
+
+    Data lines are neither a file's first line, nor equal to it, nor empty.  One
+    is malformed if its number of fields differs from the first line's.  Copies
+    of one ``(file_name, line_no)`` count as one line; null lines are left out.
+    """
+    feeds = F.broadcast(specs.select(F.col("folder").alias("_folder"), "feed", "delimiter"))
+    distinct = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    tagged = distinct.withColumn("_folder", folder_of(F.col("file_name"))).join(feeds, "_folder")
+    first = lines.filter("line_no = 1").groupBy("file_name").agg(F.min("line").alias("header"))
+    fields = field_count(F.col("line"), F.col("delimiter"))
+    malformed = ~fields.eqNullSafe(field_count(F.col("header"), F.col("delimiter")))
+    is_data = (F.col("line_no") != 1) & (F.length("line") > 0) & ~F.col("line").eqNullSafe(F.col("header"))
+    return (
+        tagged.join(first, "file_name", "left")
+        .filter(is_data)
+        .select("feed", "file_name", "line_no", "line", malformed.alias("malformed"))
+    )
+
+
 def line_audit(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """Per file: ``file_name, feed, lines, headers, empty, data, malformed``.
 
