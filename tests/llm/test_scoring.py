@@ -101,6 +101,29 @@ def test_quality(spark):
     assert quality.classify(docs.limit(0), model, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_both_faults_are_found_in_unlabelled_documents(spark):
+    # Made-up texts: some hold one of ten words that stand for insults, others stammer; all else is chance.
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
+    rude = ["insult" + c for c in "qrstuvwxyz"]
+    rows, labels = [], []
+    for i in range(1200):
+        toxic, low = i % 8 == 0, i % 8 == 1
+        words = draw.choices(vocabulary, k=100)
+        if toxic:
+            words[50] = draw.choice(rude)
+        if low:
+            words[20:60] = [words[20]] * 40
+        rows.append((i, " ".join(words), "site", "en"))
+        labels += [(i, int(not low), int(toxic))] if i < 800 else []
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    model = quality.fit_text_classifier(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r.doc_id: r.kept for r in quality.classify(docs, model, F.col("source"), F.col("lang")).collect()}
+    share = {k: sum(kept[i] for i in range(800, 1200) if i % 8 == k) / 50 for k in range(8)}
+    assert share[0] <= 0.1 and share[1] <= 0.1 and min(share[k] for k in range(2, 8)) >= 0.95
+    assert min(model.toxic.recall, model.low_quality.recall) >= 0.9
+
+
 def test_sparse_sites_are_shrunk(spark):
     rows = [("big", "a", 0.9)] * 200 + [("low", "a", 0.1)] * 200 + [("tiny", "a", 0.0)]
     shares = {r.host: r.path_share for r in quality.site_shares(spark.createDataFrame(rows, "host string, path string, p double")).collect()}
