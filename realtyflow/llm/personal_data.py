@@ -16,13 +16,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Words with a digit or an at sign; those in a row count as one.
+#: E-mail addresses with "at" or "dot" spelt out, and words with a digit or an at sign; those in a row count as one.
 MENTION = (
-    r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-    r"(?:\x20[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)*+"
+    r"(?<![^\x20\x09-\x0D])(?:"
+    r"[A-Za-z0-9._%+-]++(?:\x20?[\[({<][Aa][Tt][\])}>]\x20?|\x20[Aa][Tt]\x20(?=[A-Za-z0-9-]++\x20[Dd][Oo][Tt]\x20))[A-Za-z0-9-]++"
+    r"(?:(?:\.|\x20?[\[({<][Dd][Oo][Tt][\])}>]\x20?|\x20[Dd][Oo][Tt]\x20)[A-Za-z0-9-]++)*+"
+    r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+    r"(?:\x20[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)*+)"
 )
 
-#: Characters kept of the text before a match.
+#: Characters kept of the text before and after a match.
 CONTEXT = 40
 
 ROUNDS = 3
@@ -58,18 +61,22 @@ def is_valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(kind: str, pattern: str, text: Column) -> Column:
-    """All matches in order, each with the length and the end of the text since the one before."""
+    """All matches in order, each with the text since the one before (length and end) and the start of what follows."""
     gaps = F.transform(
-        F.split(text, pattern, -1), lambda g: F.struct(F.length(g).alias("length"), F.right(g, F.lit(CONTEXT)).alias("end"))
+        F.split(text, pattern, -1),
+        lambda g: F.struct(F.length(g).alias("length"), F.right(g, F.lit(CONTEXT)).alias("end"), F.left(g, F.lit(CONTEXT)).alias("begin")),
     )
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.transform(
-        values, lambda v, i: F.struct(F.lit(kind).alias("kind"), i.alias("i"), v.alias("value"), F.get(gaps, i).alias("gap"))
+        values,
+        lambda v, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("i"), v.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).begin.alias("after")
+        ),
     )
 
 
 def find_matches(docs: DataFrame) -> DataFrame:
-    """Every match and mention with its place: ``row, doc_id, kind, value, context, start, end``.
+    """Every match and mention with its place: ``row, doc_id, kind, value, before, after, start, end``.
 
     A row of ``docs`` without any gives one row with null ``kind``.
     """
@@ -80,7 +87,8 @@ def find_matches(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("row", "m.kind").orderBy("m.i").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("m.value")
     end = F.sum(F.col("m.gap.length") + length).over(so_far)
-    return matches.select("row", "doc_id", "m.kind", "m.value", F.col("m.gap.end").alias("context"), (end - length).alias("start"), end.alias("end"))
+    before = F.col("m.gap.end").alias("before")
+    return matches.select("row", "doc_id", "m.kind", "m.value", before, "m.after", (end - length).alias("start"), end.alias("end"))
 
 
 def _kind_of(value: Column) -> Column:
@@ -89,28 +97,50 @@ def _kind_of(value: Column) -> Column:
     return F.coalesce(*kinds)
 
 
+def _patterns(value: Column, before: Column, after: Column) -> Column:
+    """The word before a value and the one after it, each with the value's coarse shape.
+
+    The shape only says whether there is an at sign, or else letters, and about
+    how many digits, so that other ways to write a value share it.
+    """
+    digits = F.length(_digits(value))
+    size = F.when(digits < 4, "1").when(digits < 7, "4").when(digits < 14, "7").otherwise("14")
+    shape = F.when(value.rlike(r"@|(?i:[^\pL]at[^\pL])"), "@").otherwise(F.concat(F.when(value.rlike(r"\pL"), "a").otherwise(""), size))
+    last = F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*\z", 1)
+    first = F.regexp_extract(after, r"\A[^\x20\x09-\x0D]*[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)", 1)
+    words = [F.regexp_replace(F.lower(w), r"[^\pL\pN]+", "") for w in (last, first)]
+    return F.array_compact(
+        F.array(*(F.when(w != "", F.concat_ws(" ", F.lit(side), w, shape)) for side, w in zip(("after", "before"), words)))
+    )
+
+
 def trusted_contexts(mentions: DataFrame, least: float = 0.8, support: int = 5) -> DataFrame:
-    """Contexts that nearly always introduce one kind of personal data: ``pattern, kind, confidence``.
+    """Contexts that nearly always go with one kind of personal data: ``pattern, kind, confidence``.
 
     ``mentions`` has ``pattern`` and ``value``.  Values of a known kind are the
-    seeds.  In each round a pattern's confidence is the mean of its distinct
-    values', and an unknown value takes the mean of its patterns'.  A pattern
-    is trusted from a confidence of ``least`` on, with ``support`` seeds.
+    seeds.  In each round a pattern's confidence in a kind is the mean of its
+    distinct values', and an unknown value takes the mean of its patterns'.  A
+    pattern is trusted from a confidence of ``least`` on, with ``support`` seeds.
     """
     edges = stored(mentions.select("pattern", "value", _kind_of(F.col("value")).alias("kind")).distinct(), "mentions")
-    belief = edges.select("pattern", "value", "kind", F.col("kind").isNotNull().cast("double").alias("belief"))
+    own = {k: F.coalesce((F.col("kind") == k).cast("double"), F.lit(0.0)) for k in PATTERNS}
+    belief = edges.select("*", *(is_kind.alias(k) for k, is_kind in own.items()))
     for _ in range(ROUNDS):
         patterns = belief.groupBy("pattern").agg(
-            (F.sum("belief") / (F.count("*") + 1)).alias("confidence"), F.count("kind").alias("seeds"), F.mode("kind").alias("main")
+            *((F.sum(k) / (F.count("*") + 1)).alias(k) for k in PATTERNS),
+            *(F.count_if(F.col("kind") == k).alias(f"{k}_seeds") for k in PATTERNS),
+            F.count("kind").alias("seeds"),
         )
         patterns = stored(patterns.filter("seeds > 0"), "patterns")
         unknown = edges.filter("kind is null").select("pattern", "value")
-        values = unknown.join(patterns, "pattern", "left").groupBy("value").agg(F.avg(F.coalesce("confidence", F.lit(0.0))).alias("b"))
+        means = (F.avg(F.coalesce(k, F.lit(0.0))).alias(f"{k}_mean") for k in PATTERNS)
+        values = unknown.join(patterns, "pattern", "left").groupBy("value").agg(*means)
         belief = edges.join(values, "value", "left").select(
-            "pattern", "value", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("b", F.lit(0.0))).alias("belief")
+            "pattern", "value", "kind", *(F.coalesce(f"{k}_mean", is_kind).alias(k) for k, is_kind in own.items())
         )
-    trusted = patterns.filter((F.col("confidence") >= least) & (F.col("seeds") >= support))
-    return trusted.select("pattern", F.col("main").alias("kind"), "confidence")
+    kinds = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("confidence"), F.col(f"{k}_seeds").alias("seeds")) for k in PATTERNS))
+    by_kind = patterns.select("pattern", F.inline(kinds))
+    return by_kind.filter((F.col("confidence") >= least) & (F.col("seeds") >= support)).drop("seeds")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -118,9 +148,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A span has ``start`` and ``end`` (in characters, end exclusive), ``kind`` and
     ``learned``.  Spans of e-mail and IP addresses, card and phone numbers come
-    from their patterns.  Others are learned: what stands in a context, the word
-    before and the value's shape, in which nearly all values are of one kind,
-    and doesn't overlap a span found by pattern.
+    from their patterns.  Others are learned: what stands next to a word next to
+    which nearly all values of about that shape are of one kind, and doesn't
+    overlap a span found by pattern.
 
     Null and empty texts have no spans; every row gets its own result, repeated
     rows and null ``doc_id`` included.  An empty table gives no rows.
@@ -129,14 +159,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     known = found.filter(F.col("kind") != "mention").filter(is_valid(F.col("kind"), F.col("value")))
     core = F.regexp_extract("value", r"[+0-9A-Za-z](?:.*[0-9A-Za-z])?", 0)
     start = F.col("start") + F.instr("value", core) - 1
-    shape = F.regexp_replace(F.regexp_replace(core, "[0-9]", "0"), r"\p{L}+", "a")
-    word = F.lower(F.regexp_extract("context", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*\z", 1))
-    mentions = found.filter((F.col("kind") == "mention") & (F.length(_digits(F.col("value"))) >= 6)).select(
-        "row", core.alias("value"), F.concat_ws(" ", word, shape).alias("pattern"), start.alias("start"), (start + F.length(core)).alias("end")
+    mentions = found.filter(F.col("kind") == "mention").select(
+        "row",
+        core.alias("value"),
+        _patterns(core, F.col("before"), F.col("after")).alias("patterns"),
+        start.alias("start"),
+        (start + F.length(core)).alias("end"),
     )
-    mentions = stored(mentions, "shaped-mentions")
+    mentions = stored(mentions.filter("value != ''").withColumn("pattern", F.explode("patterns")).drop("patterns"), "shaped-mentions")
     unknown = mentions.filter(_kind_of(F.col("value")).isNull())
-    learned = unknown.join(trusted_contexts(mentions), "pattern").select("row", "start", "end", "kind", F.lit(True).alias("learned"))
+    learned = unknown.join(trusted_contexts(mentions), "pattern").groupBy("row", "start", "end").agg(F.max_by("kind", "confidence").alias("kind"))
+    learned = learned.withColumn("learned", F.lit(True))
     free = learned.alias("l").join(
         known.alias("k"),
         (F.col("l.row") == F.col("k.row")) & (F.col("l.start") < F.col("k.end")) & (F.col("k.start") < F.col("l.end")),

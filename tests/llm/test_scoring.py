@@ -86,6 +86,18 @@ def test_learned_context(docs):
     assert all(found[i] == [False] for i in range(30)) and found[41] == []
 
 
+def test_other_forms_are_learned(docs):
+    # Made-up numbers and addresses; the last of each kind is written in a way that no pattern covers.
+    rows = [(i, f"please call +1 (555) 010-{1000 + i} today") for i in range(20)]
+    rows += [(i, f"write to user{i}@example.com soon") for i in range(20, 40)]
+    rows += [(50, "please call 555 010 2000, thanks"), (51, "write to jane.doe (at) example (dot) com, thanks"), (52, "order 5550102000 came")]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs(rows)).collect()}
+    texts = dict(rows)
+    spans = {i: [(s.kind, s.learned, texts[i][s.start : s.end]) for s in found[i]] for i in (50, 51, 52)}
+    assert spans == {50: [("phone", True, "555 010 2000")], 51: [("email", True, "jane.doe (at) example (dot) com")], 52: []}
+    assert all([s.learned for s in found[i]] == [False] for i in range(40))
+
+
 def test_quality(spark):
     draw = random.Random(3)
     rows, labels = [], []
