@@ -25,6 +25,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _NO_ID = -(1 << 63)
 
 SUFFIX_SCHEMA = "head long, after binary, doc_id long, at int, before binary"
+SUFFIX_COLUMNS = ["head", "after", "doc_id", "at", "before"]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -138,13 +139,65 @@ def _compare(rows: pa.Table, head_words: int, min_words: int) -> tuple[pa.Record
     return pa.RecordBatch.from_arrays(found, names=["doc_id", "start_word", "end_word"]), int(begins[-1])
 
 
+def _crowded(rows: pa.Table) -> pa.Table:
+    """Sorted suffixes whose head has three or more places in several documents, or may have: those at either end of ``rows`` can go on beyond it."""
+    head, doc_id = rows["head"].to_numpy(), rows["doc_id"].to_numpy()
+    new_head = np.concatenate([[True], head[1:] != head[:-1]])
+    new_run = new_head | np.concatenate([[True], doc_id[1:] != doc_id[:-1]])
+    group = np.cumsum(new_head) - 1
+    # A document with several such suffixes counts for each: the nearest of them may not be the one that shares most.
+    many = (np.bincount(group) >= 3) & (np.bincount(group, new_run) >= 2)
+    many[[0, -1]] = True
+    return rows.filter(pa.array(many[group]))
+
+
+def _windows(crowded: DataFrame) -> DataFrame:
+    """Every way to add the words missing from a passage to a suffix's head, from the left and the right: ``key, doc_id, at, start_word``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            head, at = batch.column("head").to_numpy().view(np.uint64), batch.column("at").to_numpy()
+            sides = []
+            for name, salt in (("before", 0xBF58476D1CE4E5B9), ("after", 0x94D049BB133111EB)):
+                codes, sums = _codes(batch.column(name)).astype(np.uint64), [np.zeros(len(head), np.uint64)]
+                for column in codes.T:
+                    mixed = (sums[-1] + column) * np.uint64(salt)
+                    sums.append(mixed ^ (mixed >> np.uint64(29)))
+                sides.append((sums, np.cumprod(codes != 0, axis=1).sum(axis=1)))
+            (left, left_words), (right, right_words) = sides
+            for k in range(GRAMS):
+                inside = np.flatnonzero((left_words >= k) & (right_words >= GRAMS - 1 - k))
+                key = (head + left[k] * np.uint64(_BASE) + np.uint64(k)) * np.uint64(_INVERSE) ^ right[GRAMS - 1 - k]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[inside].view(np.int64)), batch.column("doc_id").take(pa.array(inside)), pa.array(at[inside]), pa.array((at - k)[inside].astype(np.int64))],
+                    names=["key", "doc_id", "at", "start_word"],
+                )
+
+    return crowded.mapInArrow(run, "key long, doc_id long, at int, start_word long")
+
+
+def _shared_in_crowds(crowded: DataFrame, min_words: int) -> DataFrame:
+    """Passages that crowded suffixes share with any other document, not only with the nearest."""
+    windows = _windows(crowded)
+    documents = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Stored, so that Spark can split the rows of a very common key when it joins.
+    keys = stored(documents.filter("first < last").select("key"), "shared-windows")
+    shared = windows.join(keys, "key")
+    # All windows of a suffix hold its head, so they make one passage.
+    return shared.groupBy("doc_id", "at").agg(
+        F.min("start_word").alias("start_word"), (F.max("start_word") + min_words).alias("end_word")
+    ).drop("at")
+
+
 def _shared(ordered: DataFrame, head_words: int, min_words: int) -> DataFrame:
     """Compare neighbours within each partition of sorted suffixes.
 
-    Returns the shared passages, and the suffixes at both ends of a partition,
-    whose other neighbours lie in the next one.
+    Returns the shared passages, the suffixes at both ends of a partition, whose
+    other neighbours lie in the next one, and the crowded ones (``end_word`` -1).
     """
-    names = ["head", "after", "doc_id", "at", "before"]
+    names = SUFFIX_COLUMNS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, first = None, True
@@ -160,6 +213,9 @@ def _shared(ordered: DataFrame, head_words: int, min_words: int) -> DataFrame:
             held = pa.concat_tables([held, table]).combine_chunks() if held else table
             found, last = _compare(held, head_words, min_words)
             yield _padded(found, ["head", "after", "at", "before"])
+            for crowd in _crowded(held).select(names).to_batches():
+                crowd = crowd.append_column("end_word", pa.array(np.full(crowd.num_rows, -1)))
+                yield _padded(crowd, ["start_word"])
             if first:
                 yield from edges(held.slice(0, 1))
                 first = False
@@ -195,8 +251,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Only suffixes at minimisers are kept, which both documents choose alike.
     Sorted, those with the same beginning stand together, and each is compared
     with its nearest neighbours from other documents and extended both ways.
-    Runs of ``min_words`` + 15 words are always found.  A shorter one can escape
-    if a third document shares more words after it and fewer before it.
+    Where three or more documents share a beginning, the nearest neighbour may
+    share less than another does, so there all stretches of ``min_words`` words
+    around it are compared by hash.  Every passage of ``min_words`` words is found.
 
     Equal suffixes are sorted on by ``doc_id``, so a passage that very many
     documents share is spread over tasks.  Null and short texts have no
@@ -209,9 +266,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ordered = suffixes(docs, min_words).repartitionByRange(*keys).sortWithinPartitions(*keys)
     compared = stored(_shared(ordered, head_words, min_words), "passages")
     # Three suffixes of each partition at most.
-    edges = compared.filter("start_word is null").drop("start_word", "end_word").repartition(1).sortWithinPartitions(*keys)
+    edges = compared.filter("start_word is null and end_word is null").drop("start_word", "end_word").repartition(1).sortWithinPartitions(*keys)
     spans = compared.union(_shared(edges, head_words, min_words)).filter("start_word is not null")
-    spans = spans.select("doc_id", "start_word", "end_word").distinct()
+    crowded = compared.filter("start_word is null and end_word = -1").select(*SUFFIX_COLUMNS)
+    spans = spans.select("doc_id", "start_word", "end_word").union(_shared_in_crowds(crowded, min_words)).distinct()
 
     order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     before = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -62,3 +62,21 @@ def test_repeated_passages(docs):
     found = {(r.doc_id, r.start_word, r.end_word) for r in suffixes.repeated_passages(docs(rows)).collect()}
     assert found == {(i, 40 + i, 120 + i) for i in range(1, 12, 2)}
     assert suffixes.repeated_passages(docs([])).count() == 0
+
+
+def test_short_passages_are_found_between_other_documents(docs):
+    # Invented words: documents of a group share a core, and more or fewer of the words around it.
+    draw, texts = random.Random(6), []
+    for group in range(40):
+        core, left, right = (prose(f"{part}{group}", n).split() for part, n in (("core", 36), ("left", 14), ("right", 14)))
+        for k in range(0, 15, 2):
+            for copy in range(draw.choice([1, 2])):
+                own = [prose(f"{group} {k} {copy} {side}", 30).split() for side in "lr"]
+                texts.append([*own[0], *left[14 - k :], *core, *right[: draw.randint(0, 14)], *own[1]])
+    places = {}
+    for i, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            places.setdefault(tuple(words[start : start + 50]), set()).add((i, start))
+    expected = {(i, w) for found in places.values() if len({i for i, _ in found}) > 1 for i, start in found for w in range(start, start + 50)}
+    rows = suffixes.repeated_passages(docs(enumerate(" ".join(t) for t in texts))).collect()
+    assert {(r.doc_id, w) for r in rows for w in range(r.start_word, r.end_word)} == expected
