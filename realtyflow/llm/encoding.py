@@ -8,6 +8,7 @@ ids are put together with numpy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -144,3 +145,14 @@ def slices(batch: pa.RecordBatch, rows: int = 1000):
     """``batch`` in slices of at most ``rows`` rows."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+
+
+def byte_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose ``column`` holds about ``size`` bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start - 1]) if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(start, end - start)
+        start = end

@@ -19,6 +19,7 @@ from realtyflow.llm import (
     language_model,
     packing,
     personal_data,
+    phrases,
     quality,
     simhash,
     suffixes,
@@ -118,3 +119,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return suffixes.repeated_passages(_table(spark, root, "documents"), min_words=50)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
