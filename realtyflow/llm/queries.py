@@ -16,6 +16,7 @@ from realtyflow.llm import (
     decontamination,
     encoding,
     exact_dedup,
+    hard_negatives,
     language_model,
     packing,
     personal_data,
@@ -124,3 +125,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(_table(spark, root, "documents"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth vector; a seventh of the labels is shifted."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, root, "embeddings").select("vec_id", shifted.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, is_anchor=F.col("vec_id") % 100 == 0)
