@@ -26,6 +26,7 @@ from realtyflow.llm import (
     suffixes,
     token_counts,
     token_files,
+    vector_index,
 )
 from realtyflow.session import run_folder
 
@@ -132,3 +133,9 @@ def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
     shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     rows = _table(spark, root, "embeddings").select("vec_id", shifted.alias("label"), F.col("embedding").alias("vector"))
     return hard_negatives.hard_negatives(rows, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    rows = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vector_index.nearest_vectors(rows, is_query=F.col("vec_id") % 20 == 0)
