@@ -131,10 +131,16 @@ def _gather(
 
 @lru_cache(maxsize=2)
 def encoder(definition: str, keeps_spaces: bool) -> TextEncoder:
-    """The worker's encoder for a tokenizer definition, kept from task to task."""
+    """The worker's encoder for a tokenizer definition, kept until ``forget`` is called."""
     return TextEncoder(definition, keeps_spaces)
 
 
+def forget() -> None:
+    """Give back the memory of this worker's encoders, since Spark uses workers again for other tasks."""
+    encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def definition_of(path: str) -> str:
     """The tokenizer file's content; tasks get the content, so only the driver needs the file."""
     with open(path, encoding="utf-8") as file:

@@ -11,10 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.llm.encoding import encoder, slices
+from realtyflow.llm.encoding import byte_slices, encoder, forget
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+#: Text that is encoded at once.
+SLICE_BYTES = 4 << 20
+
 #: Sequences one task can number.
 _PER_TASK = 1 << 40
 
@@ -106,11 +109,12 @@ def pack(docs: DataFrame, definition: str, end_id: int, size: int = 1024, keeps_
         packer = WindowPacker(size, TaskContext.get().partitionId() * _PER_TASK)
         encode_texts = encoder(definition, keeps_spaces).encode
         for batch in batches:
-            for rows in slices(batch):
+            for rows in byte_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encode_texts(rows.column(1), end_id)
                 docs_ids = rows.column(0).to_pylist()
                 yield _batch([r for i, d in enumerate(docs_ids) for r in packer.add(d, ids[bounds[i] : bounds[i + 1]])])
         yield _batch(list(packer.close()))
+        forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECE_SCHEMA)
 
