@@ -16,6 +16,9 @@ from realtyflow.llm.encoding import REMEMBERED, slices
 SPACE = "▁"
 _BLANK = ord(" ")
 
+#: In a text, the vocabulary's mark for a space counts as a space.
+_MARK = SPACE.encode()
+
 
 def _character_at(data: bytes, position: int) -> int:
     """The first start of a character at or after ``position`` in UTF-8 ``data``, or its end."""
@@ -75,7 +78,7 @@ class TokenCounter:
                 return total + len(left)
             right = self._starts(data, cut, end)
             shared = np.intersect1d(left, right[1:])
-            splice = next((int(p) for p in shared if data[p] == _BLANK != data[p - 1]), None)
+            splice = next((int(p) for p in shared if data[p] == _BLANK != data[p - 1] and data[p - 3 : p] != _MARK), None)
             if splice is None:
                 overlap *= 2
                 continue
@@ -85,7 +88,7 @@ class TokenCounter:
     def count_all(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text; texts of ordinary length share the counts of their distinct words."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        alone = pc.match_substring_regex(texts, "^ | $|  |^$").to_numpy(zero_copy_only=False)
+        alone = pc.match_substring_regex(texts, f"^ | $|  |^$|{SPACE}").to_numpy(zero_copy_only=False)
         alone |= pc.utf8_length(texts).to_numpy() > self._chunk
         alone |= not self._ends_at_spaces
         lists = pc.split_pattern(pc.if_else(pa.array(alone), "", texts), " ")

@@ -59,7 +59,7 @@ def test_pieces_give_back_the_documents(docs, tokenizers):
 def test_counts_of_huge_texts_equal_whole_encoding(docs, tokenizers):
     model = token_counts.model_of(os.path.join(tokenizers, "piece_bpe_32k.model"))
     counter, draw = token_counts.TokenCounter(model, chunk=300, overlap=20), random.Random(1)
-    parts = ["a", "word ", "  ", " ", "é", "\n", "withoutspace" * 4, "₿"]
+    parts = ["a", "word ", "  ", " ", "é", "\n", "withoutspace" * 4, "₿", "▁", "a▁ "]
     texts = ["".join(draw.choices(parts, k=draw.choice([3, 400]))) for _ in range(150)]
     expected = [len(ids) for ids in counter._model.encode(texts)]
     assert [counter.count(t) for t in texts] == expected
