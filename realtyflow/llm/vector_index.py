@@ -180,7 +180,7 @@ def build_index(rows: DataFrame) -> DataFrame:
         return pa.table([*(pa.array([c]) for c in columns), pa.array([graph.entry], pa.int32())], names=["ids", "firsts", "vectors", "links", "entry"])
 
     placed = rows.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
-    return stored(placed.repartition(shards, "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA), "vector-index")
+    return stored(placed.repartitionByRange(shards, "shard").groupBy("shard").applyInArrow(build, INDEX_SCHEMA), "vector-index")
 
 
 def nearest_vectors(rows: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
