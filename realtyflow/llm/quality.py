@@ -90,6 +90,10 @@ class FaultModel:
     false_alarms: float
 
 
+#: Rejects nothing.
+_NO_FAULT = FaultModel({}, -np.inf, 0.0, 1.0, 0.0, 0.0)
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """One model for each of two faults, so that a text can be rejected for either."""
@@ -135,7 +139,9 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     Low quality (``quality`` isn't 1) and toxicity (``toxic`` isn't 0) are learned
     apart, each from the features that go with it most.  How many features, how
     strongly weights are held back and where to reject is what does best on
-    documents left out of the fit.  Rows with a null label are left out.
+    documents left out of the fit.  Rows with a null label are left out.  A fault
+    that none or all of the labelled documents have rejects nothing, and so does
+    a classifier without labelled documents.
     """
     faults = [(F.col("quality") != 1).cast("int").alias("low_quality"), (F.col("toxic") != 0).cast("int").alias("toxic")]
     chosen = labels.select("doc_id", *faults).dropna().dropDuplicates(["doc_id"])
@@ -144,10 +150,10 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
     # At most ``rows`` pairs of numbers.
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", *FAULTS, fold), "labelled")
-    if sample.agg(F.count_distinct(F.greatest(*FAULTS))).first()[0] < 2:
-        raise ValueError("the labelled documents must hold both good and bad ones")
     listed = stored(sample.mapInArrow(_listed_features, "tokens array<string>, low_quality int, toxic int, fold int"), "labelled-features")
     ranked = _telling_features(listed)
+    if not ranked:
+        return TextClassifier(_NO_FAULT, _NO_FAULT)
     names = sorted({name for found in ranked.values() for name in found})
     marks, truth, folds = _marks(listed, names)
     place = {name: i for i, name in enumerate(names)}
@@ -172,13 +178,15 @@ def _telling_features(listed: DataFrame) -> dict[tuple[str, int], list[str]]:
     for k in parts:
         for fault in FAULTS:
             rows, faulty = totals[str(k)], totals[f"{fault}{k}"]
-            if not faulty or faulty == rows:
+            if not faulty or faulty == rows:  # null if there are no rows
                 continue
             n, share = F.col(str(k)), faulty / rows
             score = F.pow(F.col(f"{fault}{k}") - n * share, 2) / (n * (1 - n / rows))
             told = counts.filter((n >= 3) & (n < rows)).select(F.lit(fault).alias("fault"), F.lit(k).alias("left_out"), "name", score.alias("score"))
             best.append(told.orderBy(F.desc("score"), "name").limit(max(FEATURES)))
     ranked: dict[tuple[str, int], list[str]] = {}
+    if not best:
+        return ranked
     # At most ``max(FEATURES)`` rows for each fault and fold.
     for row in sorted(reduce(DataFrame.union, best).collect(), key=lambda r: (-r.score, r.name)):
         ranked.setdefault((row.fault, row.left_out), []).append(row.name)
@@ -210,7 +218,7 @@ def _fit_fault(marks: np.ndarray, faulty: np.ndarray, folds: np.ndarray, columns
     share = float(faulty.mean())
     if share in (0.0, 1.0) or not columns[-1]:
         # Nothing tells the documents apart, so none is rejected.
-        return FaultModel({}, -np.inf, share, 1.0, 0.0, 0.0)
+        return _NO_FAULT
     best = None
     for count in FEATURES:
         for pull in PULLS:

@@ -140,3 +140,13 @@ def test_sparse_sites_are_shrunk(spark):
     rows = [("big", "a", 0.9)] * 200 + [("low", "a", 0.1)] * 200 + [("tiny", "a", 0.0)]
     shares = {r.host: r.path_share for r in quality.site_shares(spark.createDataFrame(rows, "host string, path string, p double")).collect()}
     assert shares["big"] > 0.8 and shares["low"] < 0.2 and 0.1 < shares["tiny"] < 0.5
+
+
+@pytest.mark.parametrize("quality_label, toxic", [(1, 0), (0, 1), (None, None)])
+def test_labels_of_one_kind_reject_nothing(spark, quality_label, toxic):
+    docs = spark.createDataFrame([(i, f"text {i}", "site", "en") for i in range(20)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, quality_label, toxic) for i in range(10)], "doc_id long, quality int, toxic int")
+    for rows, known in ((docs, labels), (docs, labels.limit(0)), (docs.limit(0), labels)):
+        model = quality.fit_text_classifier(rows, known)
+        found = quality.classify(rows, model, F.col("source"), F.col("lang"))
+        assert found.count() == found.filter("kept").count() == rows.count()
