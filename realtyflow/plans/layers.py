@@ -18,6 +18,7 @@ from realtyflow.operators.cleaning import drop_incomplete
 from realtyflow.operators.grid import grid_extent, place_inside, place_on_grid
 from realtyflow.operators.outliers import trim_outliers
 from realtyflow.sources.tables import landing_table
+from realtyflow.streaming.stock_stream import current_stock, listing_states
 
 #: Trimming order of the clean listings: price first, then rooms.
 TRIM_COLUMNS = ["price", "Rooms"]
@@ -73,6 +74,16 @@ def area_extent_of(spark: SparkSession, root: str) -> DataFrame:
     return grid_extent(silver_areas_of(spark, root))
 
 
+def priced_stock_of(spark: SparkSession, root: str) -> DataFrame:
+    """The newest state of every listing that has all its values and a price above 0."""
+    return drop_incomplete(current_stock(listing_states(listing_feed(spark, root)))).filter("price > 0")
+
+
+def listings_on_grid_of(spark: SparkSession, root: str) -> DataFrame:
+    """Clean listings inside the grid, with cell id and centre."""
+    return place_inside(clean_listings_of(spark, root), area_extent_of(spark, root))
+
+
 def placed_listings(clean: DataFrame, extent: DataFrame) -> DataFrame:
     """Clean listings with cell id and cell centre (null outside the grid)."""
     return place_on_grid(clean, extent)

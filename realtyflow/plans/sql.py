@@ -251,3 +251,19 @@ SELECT file_name, feed, count(*) AS lines,
        count(*) FILTER (WHERE line <> hl AND line <> '') AS data,
        count(*) FILTER (WHERE line <> hl AND line <> '' AND nd <> hd) AS malformed
 FROM f GROUP BY file_name, feed"""
+
+# Every clean listing on the grid against every area.
+NEAREST_AREA_VALUES_SQL = "WITH " + _CLEAN + "," + _GRID + """,
+spots AS (SELECT DISTINCT longitude, latitude FROM clean, extent
+  WHERE latitude > lat_lo AND latitude <= lat_hi AND longitude > lon_lo AND longitude <= lon_hi),
+pairs AS (
+  SELECT s.*, a.median_house_value AS v,
+         2 * 6371.0088 * asin(least(1, sqrt(power(sin(radians(a.latitude - s.latitude) / 2), 2)
+           + cos(radians(s.latitude)) * cos(radians(a.latitude)) * power(sin(radians(a.longitude - s.longitude) / 2), 2)))) AS km
+  FROM spots s, areas a),
+least_km AS (SELECT longitude, latitude, min(km) AS distance_km FROM pairs GROUP BY ALL),
+nearest AS (
+  SELECT longitude, latitude, distance_km, count(*) AS areas, avg(v) AS median_house_value
+  FROM pairs JOIN least_km USING (longitude, latitude) WHERE km <= distance_km + 0.001 GROUP BY ALL)
+SELECT longitude, latitude, "Rooms", "Bedrooms", price, distance_km, areas, median_house_value
+FROM clean JOIN nearest USING (longitude, latitude)"""
