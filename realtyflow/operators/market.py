@@ -16,6 +16,12 @@ def monday_of(time: Column) -> Column:
     return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
 
 
+def weekly_supply(exports: DataFrame) -> DataFrame:
+    """``agency, week, on_sale``: how many listings each agency exported in a week."""
+    weekly = exports.select("agency", "listing_id", monday_of(F.col("exported_at")).alias("week")).distinct()
+    return weekly.groupBy("agency", "week").agg(F.count(F.lit(1)).alias("on_sale"))
+
+
 def weekly_movement(exports: DataFrame) -> DataFrame:
     """Per agency and week: homes on sale, new and gone, price changes and the median price.
 

@@ -55,7 +55,7 @@ areas AS (
 """
 
 # The grid as an explicit table of 841 cells over the padded area extent.
-_GRID = _AREAS + """,
+GRID = _AREAS + """,
 extent AS (
   SELECT CAST(floor(min(latitude)) AS DOUBLE) AS lat_lo, CAST(ceil(max(latitude)) + 1 AS DOUBLE) AS lat_hi,
          CAST(floor(min(longitude)) - 1 AS DOUBLE) AS lon_lo, CAST(ceil(max(longitude)) AS DOUBLE) AS lon_hi
@@ -150,17 +150,17 @@ SELECT 'listings', CAST(floor(min(longitude)) AS BIGINT), CAST(ceil(max(longitud
        CAST(floor(min(latitude)) AS BIGINT), CAST(ceil(max(latitude)) AS BIGINT)
 FROM silver WHERE longitude IS NOT NULL AND latitude IS NOT NULL"""
 
-GRID_BUILD_SQL = "WITH " + _GRID + "SELECT * FROM grid"
+GRID_BUILD_SQL = "WITH " + GRID + "SELECT * FROM grid"
 
-AXIS_INTERVALS_SQL = "WITH " + _GRID + "SELECT axis, CAST(idx AS INTEGER) AS idx, low, high, centre FROM intervals"
+AXIS_INTERVALS_SQL = "WITH " + GRID + "SELECT axis, CAST(idx AS INTEGER) AS idx, low, high, centre FROM intervals"
 
 # Cell placement as a literal range join against the grid table.
-GRID_ASSIGN_SQL = "WITH " + _CLEAN + "," + _GRID + """
+GRID_ASSIGN_SQL = "WITH " + _CLEAN + "," + GRID + """
 SELECT c.*, g.district_number FROM clean c
 LEFT JOIN grid g ON c.latitude > g.lat_low AND c.latitude <= g.lat_high
                 AND c.longitude > g.lon_low AND c.longitude <= g.lon_high"""
 
-CELL_STATS_SQL = "WITH " + _CLEAN + "," + _GRID + """
+CELL_STATS_SQL = "WITH " + _CLEAN + "," + GRID + """
 SELECT g.district_number, count(*) AS listings, avg(c.price) AS mean_price, max(c.price) AS max_price,
        min(c.price) AS min_price, avg(c.longitude) AS longitude, avg(c.latitude) AS latitude,
        g.district_plt_lat, g.district_plt_lon
@@ -169,7 +169,7 @@ FROM clean c JOIN grid g ON c.latitude > g.lat_low AND c.latitude <= g.lat_high
 GROUP BY g.district_number, g.district_plt_lat, g.district_plt_lon"""
 
 # Every complete (area, listing) pair of a cell, then the plain mean over the pairs.
-_PLACED = "WITH " + _CLEAN + "," + _GRID + """,
+_PLACED = "WITH " + _CLEAN + "," + GRID + """,
 placed_areas AS (
   SELECT a.*, g.district_number FROM areas a JOIN grid g
     ON a.latitude > g.lat_low AND a.latitude <= g.lat_high AND a.longitude > g.lon_low AND a.longitude <= g.lon_high),
@@ -253,7 +253,7 @@ SELECT file_name, feed, count(*) AS lines,
 FROM f GROUP BY file_name, feed"""
 
 # Every clean listing on the grid against every area.
-NEAREST_AREA_VALUES_SQL = "WITH " + _CLEAN + "," + _GRID + """,
+NEAREST_AREA_VALUES_SQL = "WITH " + _CLEAN + "," + GRID + """,
 spots AS (SELECT DISTINCT longitude, latitude FROM clean, extent
   WHERE latitude > lat_lo AND latitude <= lat_hi AND longitude > lon_lo AND longitude <= lon_hi),
 pairs AS (

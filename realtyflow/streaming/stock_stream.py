@@ -37,6 +37,11 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
+def states_by_export(states: DataFrame) -> DataFrame:
+    """One state per listing and time of export."""
+    return states.groupBy(*KEYS, F.col("first_exported_at").alias("exported_at")).agg(F.min("newest").alias("newest"))
+
+
 def current_stock(states: DataFrame) -> DataFrame:
     """The current table: first and latest export of every listing, and its row in the latest one."""
     return merge_states(states).select(
