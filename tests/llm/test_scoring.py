@@ -59,13 +59,41 @@ def test_benchmark_leaks(spark, docs):
             doc_id = 10 * k + replaced % 10
             rows.append((doc_id, " ".join([*words(20), *changed, *words(5)])))
             expected |= {(doc_id, k)} if replaced <= 3 else set()
-    benchmark = spark.createDataFrame([*((k, " ".join(p)) for k, p in passages.items()), (8, None), (9, "a b")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*((k, " ".join(p)) for k, p in passages.items()), (8, None), (9, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs(rows), benchmark).collect()}
     assert found == expected
     assert decontamination.contaminated(docs([]), benchmark).count() == 0
     assert decontamination.contaminated(docs(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_every_length_match_brute_force(spark, docs):
+    # Invented words; passages share a phrase, some documents hold a passage with up to a third of its words replaced.
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choices("abcdef", k=4))
+    shared = [word() for _ in range(8)]
+    passages = {n: [word() for _ in range(n)] for n in range(1, 19)} | {50 + i: [*shared, *(word() for _ in range(10))] for i in range(5)}
+    rows = {}
+    for i in range(400):
+        changed = list(passages[draw.choice(list(passages))])
+        for at in draw.sample(range(len(changed)), draw.randint(0, len(changed) // 3)):
+            changed[at] = word()
+        rows[i] = [*(word() for _ in range(draw.randint(0, 40))), *changed, *(word() for _ in range(draw.choice([0, 30])))]
+    expected = set()
+    for i, text in rows.items():
+        for item, passage in passages.items():
+            for start in range(len(text) - len(passage) + 1):
+                if sum(a == b for a, b in zip(passage, text[start:])) >= 0.8 * len(passage):
+                    expected.add((i, item))
+    benchmark = spark.createDataFrame([(k, " ".join(p)) for k, p in passages.items()], "item_id long, text string")
+    table = docs([(i, f" {' '.join(t)}\n") for i, t in rows.items()])
+    found = decontamination.contaminated(table, benchmark).collect()
+    assert expected <= {(r.doc_id, r.item_id) for r in found}
+    for r in found:
+        text, passage = rows[r.doc_id], passages[r.item_id]
+        held = sum(0 <= r.start_word + i < len(text) and text[r.start_word + i] == w for i, w in enumerate(passage))
+        assert (r.n_words, r.n_equal) == (len(passage), held) and held >= 0.8 * len(passage)
+
+
 def test_personal_data(docs):
     # Addresses and numbers are made up for the test; the card number only has a right check digit.
     text = "é mail a.b@mail.example.com, call +1 (068) 555-2748 or 10.0.0.1 300.1.1.1 card 4539 5787 6362 1486."
