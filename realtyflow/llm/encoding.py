@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Stretches a worker remembers between batches; it starts afresh beyond that.
-REMEMBERED = 1_200_000
+#: Stretches or words a worker remembers between batches, about.
+REMEMBERED = 200_000
 
 #: Where a word ends and punctuation begins, both tokenizers start a new token.  Some capitals
 #: gain a mark in lower case that joins the punctuation, so only those of ASCII count.
@@ -46,6 +46,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._keeps_spaces = keeps_spaces
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._bar = self._ids(f" {_BAR}")
 
     def _ids(self, text: str) -> list[int]:
@@ -71,12 +72,13 @@ class TextEncoder:
                 known[s] = np.array(self._ids(s), dtype="<u4").tobytes()
 
     def _encode(self, stretches: list[str]) -> list[bytes]:
-        known = self._known
+        if len(self._known) > REMEMBERED // 2:
+            # What is met again soon moves on, the rest is forgotten.
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         new = [s for s in stretches if s not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = stretches
-        self._learn(new)
+        known.update((s, older[s]) for s in new if s in older)
+        self._learn([s for s in new if s not in known])
         return [known[s] for s in stretches]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
