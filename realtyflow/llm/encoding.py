@@ -8,6 +8,7 @@ ids are put together with numpy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -137,10 +138,18 @@ def encoder(definition: str, keeps_spaces: bool) -> TextEncoder:
     return TextEncoder(definition, keeps_spaces)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, since Spark keeps workers waiting for other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def forget() -> None:
-    """Give back the memory of this worker's encoders, since Spark uses workers again for other tasks."""
+    """Drop this worker's encoders at the end of a task."""
     encoder.cache_clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def definition_of(path: str) -> str:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.llm.encoding import slices
+from realtyflow.llm.encoding import release_memory, slices
 from realtyflow.llm.language_model import words_of
 from realtyflow.llm.storage import without
 from realtyflow.sources.tables import stored
@@ -71,6 +71,7 @@ def _listed_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         bounds = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         tokens = pa.ListArray.from_arrays(pa.array(bounds), names.take(pa.array(feature)).cast(pa.string()))
         yield pa.RecordBatch.from_arrays([tokens, *batch.columns[1:]], names=["tokens", *FAULTS, "fold"])
+    release_memory()
 
 
 @dataclass(frozen=True)
@@ -124,6 +125,7 @@ class TextClassifier:
                     [*(batch.column(c) for c in others), pa.array(-(moved[0] + start)), pa.array(toxicity)],
                     names=[*others, "evidence", "toxicity"],
                 )
+            release_memory()
 
         schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
         return docs.mapInArrow(run, f"{schema}evidence double, toxicity double")

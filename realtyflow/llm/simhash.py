@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realtyflow.llm.components import connected_components
+from realtyflow.llm.encoding import release_memory
 from realtyflow.llm.storage import without
 from realtyflow.sources.tables import stored
 
@@ -47,6 +48,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "fingerprint"]
             )
+        release_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fingerprint long")
