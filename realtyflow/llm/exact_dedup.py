@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.llm.storage import without
 from realtyflow.sources.tables import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -81,5 +80,13 @@ def exact_duplicates(docs: DataFrame, identifiers: Sequence[Callable[[Column], C
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    return without(docs, exact_duplicates(docs).filter("not kept"))
+    """``docs`` with one document of each group of equal texts, all columns kept.
+
+    A text decides together with its ``doc_id``, so different texts under one id
+    all stay.  Of rows that repeat an id and its text, one stays.
+    """
+    digest = F.sha2(normalised(F.col("text")), 256)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    copies = exact_duplicates(docs).filter("not kept").select("doc_id", "text_sha256").distinct()
+    same = rows.id.eqNullSafe(copies.doc_id) & (rows.digest == copies.text_sha256)
+    return rows.join(copies, same, "left_anti").dropDuplicates(["id", "digest"]).select("row.*")

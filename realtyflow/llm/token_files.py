@@ -12,13 +12,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realtyflow.llm.encoding import encoder, slices
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
+#: Partitions whose sizes are summed together when documents get their places in the corpus.
+PARTS_PER_BLOCK = 1000
+
 ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
@@ -61,13 +64,18 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of token files: ``doc_id, start, n_tokens, ids``; ``start`` counts the ids of all documents before.
 
-    The files hold each document's place in its part.  One sum per part turns
-    that into the place in the corpus, so no documents are moved.
+    The files hold each document's place in its part.  The sizes of the parts,
+    summed within blocks of parts and over the blocks, turn that into the place
+    in the corpus, so no documents are moved.
     """
     rows = spark.read.schema(FILE_SCHEMA).orc(folder)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
-    before = parts.alias("a").join(parts.alias("b"), F.col("b.part") < F.col("a.part"), "left")
-    starts = before.groupBy(F.col("a.part").alias("part")).agg(F.coalesce(F.sum("b.in_part"), F.lit(0)).alias("before"))
+    parts = rows.groupBy("part", F.floor(F.col("part") / PARTS_PER_BLOCK).alias("block")).agg(F.sum("n_tokens").alias("size"))
+    blocks = parts.groupBy("block").agg(F.sum("size").alias("block_size"))
+    # A single task orders the blocks: one row for each ``PARTS_PER_BLOCK`` partitions of the writing job.
+    earlier_blocks = (F.sum("block_size").over(Window.orderBy("block")) - F.col("block_size")).alias("earlier_blocks")
+    earlier_parts = F.sum("size").over(Window.partitionBy("block").orderBy("part")) - F.col("size")
+    placed = parts.withColumn("earlier_parts", earlier_parts).join(blocks.select("block", earlier_blocks), "block")
+    starts = placed.select("part", (F.col("earlier_blocks") + F.col("earlier_parts")).alias("before"))
     # One row for each partition of the writing job, so small whatever the corpus.
     return rows.join(F.broadcast(starts), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids"

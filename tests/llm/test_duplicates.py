@@ -1,4 +1,6 @@
+import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -27,6 +29,26 @@ def test_exact_duplicates(docs, weak):
     assert exact_dedup.exact_duplicates(docs([])).count() == 0
     kept = exact_dedup.drop_exact_duplicates(docs(ODD))
     assert kept.columns == ["doc_id", "text", "n"]
+    assert sorted((r.doc_id, (r.text or "")[:5]) for r in kept.collect()) == [(1, ""), (3, "a  b"), (5, "A b"), (7, "long ")]
+
+
+def test_texts_under_one_id_are_judged_apart(docs):
+    rows = [(1, "first"), (2, "first"), (2, "second"), (3, "second"), (3, "third"), (3, "third"), (None, "fourth"), (None, "fourth")]
+    kept = exact_dedup.drop_exact_duplicates(docs(rows))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("first", 1), ("fourth", None), ("second", 2), ("third", 3)]
+    assert exact_dedup.drop_exact_duplicates(docs([])).count() == 0
+
+
+def test_exact_duplicates_match_brute_force(docs):
+    draw = random.Random(4)
+    spaces = [" ", "  ", "\t", " \n", "\r\n"]
+    texts = {i: "".join(w + draw.choice(spaces) for w in prose(draw.randrange(30), draw.choice([3, 300, 1500])).split()) for i in range(200)}
+    groups = {}
+    for i, text in texts.items():
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text), []).append(i)
+    expected = {(i, ids[0], len(ids), i == ids[0], hashlib.sha256(t.encode()).hexdigest()) for t, ids in groups.items() for i in ids}
+    rows = exact_dedup.exact_duplicates(docs(texts.items())).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in rows} == expected
 
 
 def test_near_duplicates_match_brute_force(docs):

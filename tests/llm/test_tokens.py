@@ -67,3 +67,15 @@ def test_counts_of_huge_texts_equal_whole_encoding(docs, tokenizers):
     assert [(r.n_tokens, r.n_bytes, r.over_limit) for r in rows] == [
         (n, len((t or "").encode()), n > 100) for n, t in zip([*expected, 0], [*texts, None])
     ]
+
+
+def test_places_in_the_corpus_span_many_parts(spark, tmp_path):
+    rows = [(i, i // 2, 3 * (i % 2), 3 + i % 5, [i]) for i in range(5000) if i % 7]
+    spark.createDataFrame(rows, token_files.FILE_SCHEMA).write.orc(str(tmp_path / "ids"))
+    sizes = np.zeros(2501, np.int64)
+    for _, part, _, n, _ in rows:
+        sizes[part + 1] += n
+    before = sizes.cumsum()
+    read = token_files.read_token_files(spark, str(tmp_path / "ids"))
+    assert {r.doc_id: r.start for r in read.collect()} == {i: before[part] + start for i, part, start, _, _ in rows}
+    assert "NestedLoop" not in read._jdf.queryExecution().toString()
