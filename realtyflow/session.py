@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are tuned for.  AQE re-plans joins and coalesces small
-#: shuffle partitions at run time, and splits skewed join partitions.
+#: shuffle partitions at run time, and splits skewed join partitions.  The state of
+#: streams lies on local disk with RocksDB, so it may outgrow an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

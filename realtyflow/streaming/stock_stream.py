@@ -1,9 +1,10 @@
 """The newest state of every listing, kept while the agencies' exports stream in.
 
-Each micro-batch is reduced to one state per listing and written to a folder
-of its own, so a batch that runs again after a failure replaces its first
-attempt.  States merge in any order, hence the current table doesn't depend on
-how exports arrive or how the stream is cut into batches.
+The stream's state holds one row per listing, and each micro-batch writes that
+state to one of two folders in turn.  While one is written the other is whole,
+and a batch that runs again after a failure replaces its first attempt.  States
+merge in any order, hence the current table doesn't depend on how exports arrive
+or how the stream is cut into batches, and both folders can be read together.
 """
 
 from __future__ import annotations
@@ -53,10 +54,13 @@ def current_stock(states: DataFrame) -> DataFrame:
 
 
 def start_stock_stream(exports: DataFrame, folder: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Take in the exports that are present, in capped batches, and add their states to ``folder``."""
+    """Take in the exports that are present, in capped batches, and keep every listing's state in ``folder``.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_states(listing_states(batch)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    What is stored grows with the number of listings, not with that of batches.
+    """
+
+    def write_batch(states: DataFrame, batch_id: int) -> None:
+        states.write.mode("overwrite").parquet(f"{folder}/batch={batch_id % 2}")
 
-    writer = exports.writeStream.queryName(name).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True).start()
+    states = merge_states(listing_states(exports)).writeStream.queryName(name).outputMode("complete")
+    return states.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -34,3 +34,4 @@ def test_newest_state_whatever_the_order_and_after_a_restart(spark, tmp_path, or
         run_until_idle(start_stock_stream(stream, states, f"{tmp_path}/checkpoint", "stock"))
     table = current_stock(spark.read.parquet(states).drop("batch"))
     assert [tuple(r) for r in table.orderBy("agency", "listing_id").collect()] == CURRENT
+    assert spark.read.parquet(states).count() <= 2 * len(CURRENT)
