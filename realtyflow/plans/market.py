@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realtyflow.functions.numbers import decimal_comma_number
-from realtyflow.operators import cell_market, history, linkage, market
+from realtyflow.operators import cell_market, history, linkage, market, monthly_report
 from realtyflow.operators import export_breaks as breaks
 from realtyflow.operators.price_index import repeat_price_index
 from realtyflow.plans.layers import area_extent_of, listing_feed, priced_stock_of
+from realtyflow.session import run_folder
 from realtyflow.sources.tables import stored
 from realtyflow.streaming.stock_stream import listing_states
 
@@ -27,6 +30,28 @@ def weekly_market_report(spark: SparkSession, root: str) -> DataFrame:
     return market.weekly_movement(_exports(spark, root).select("agency", "listing_id", "exported_at", "price"))
 
 
+def refresh_report(exports: DataFrame, folder: str) -> DataFrame:
+    """Run the monthly refresh for every month in which ``exports`` landed, and say what each run took in and changed."""
+    month = monthly_report.month_of(F.col("landed_at")).alias("month")
+    taken = exports.groupBy(month).agg(F.countDistinct("source_file").alias("files"), F.count("*").alias("rows"))
+    # One row for each calendar month.
+    months = sorted(r.month for r in taken.select("month").collect())
+    for previous, current in zip([None, *months], months):
+        begin = dt.datetime(current.year, current.month, 1, tzinfo=dt.timezone.utc)
+        end = (begin + dt.timedelta(days=31)).replace(day=1)
+        landed = exports.filter((F.col("landed_at") >= F.lit(begin)) & (F.col("landed_at") < F.lit(end)))
+        monthly_report.refresh_month(landed, folder, current, previous)
+    if not months:
+        return taken.withColumns({"added": F.lit(0).cast("long"), "changed": F.lit(0).cast("long")})
+    versions = exports.sparkSession.read.parquet(f"{folder}/report")
+    return taken.join(monthly_report.report_changes(versions), "month")
+
+
+def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the weekly market report up to date month by month, past weeks included when exports land late."""
+    return refresh_report(_exports(spark, root), run_folder(spark, "monthly-report"))
+
+
 def homes_at_both_agencies(spark: SparkSession, root: str) -> DataFrame:
     """Listings of the two agencies that are the same home."""
     stock = priced_stock_of(spark, root)
