@@ -198,3 +198,27 @@ def test_weekly_movement(spark, tmp_path):
         ("a", dt.date(2026, 1, 26), 2, 0, 0, 0, 1, 95.0),
         ("b", dt.date(2026, 1, 12), 1, 1, 0, 0, 0, None),
     ]
+
+
+def test_price_bands_and_repairs(spark, root):
+    bands = gold.price_band_means(spark, root).select("band", "listings", "mean_price", "mean_rooms")
+    assert sorted(_rows(bands)) == [(0, 2, 100.0, 2.0), (4, 1, 300.0, 2.0), (9, 1, 500.0, 4.0), (14, 1, 700.0, 4.0)]
+    audit = silver.price_repair_audit(spark, root).orderBy("agency")
+    assert _rows(audit, "agency", "rows", "text_present", "parsed", "failed", "text_distinct", "mean_price") == [
+        ("agency_a", 3, 3, 3, 0, 2, LOW), ("agency_b", 3, 3, 2, 1, 3, 600.0)
+    ]
+
+
+def test_rows_outside_the_grid(spark, root):
+    misses = gold.grid_misses(spark, root).select("source", "rows", "placed", "no_position", "outside")
+    # The southernmost area lies on the grid's lowest edge, which belongs to no cell.
+    assert sorted(_rows(misses)) == [("areas", 3, 2, 0, 1), ("listings", 5, 4, 1, 0)]
+    # The listings' own grid has latitudes 35 to 39 and longitudes -122 to -118: intervals 3 and 10, and 18 and 25.
+    cells = gold.grid_assign_listing_extent(spark, root).groupBy("district_number").count()
+    assert {tuple(r) for r in cells.collect()} == {(3 * 29 + 10 + 1, 3), (18 * 29 + 25 + 1, 1), (None, 1)}
+
+
+def test_approximate_quartiles(spark, root):
+    rows = {r["column"]: r for r in silver.box_summary_approx(spark, root).collect()}
+    assert set(rows) == {"price", "Rooms"}
+    assert 100 <= rows["price"].q1 <= rows["price"].median <= rows["price"].q3 <= 700 and rows["price"].median == 300
