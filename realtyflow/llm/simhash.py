@@ -101,7 +101,7 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     homes = placed.filter("nearest").select("anchor", F.col("value").alias("a"))
     visits = placed.select("anchor", F.col("value").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    pairs = homes.join(visits, (homes.anchor == visits.anchor) & (F.col("a") != F.col("b")) & near)
+    pairs = homes.join(visits.hint("merge"), (homes.anchor == visits.anchor) & (F.col("a") != F.col("b")) & near)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -117,16 +117,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     documents all have a null ``doc_id`` gets a null ``component_id``.  An empty
     table gives no rows.
 
-    Only distinct fingerprints are compared, so copies cost nothing extra.
+    Only distinct fingerprints are compared, so copies cost nothing extra.  All
+    joins are sort-merge joins: a broadcast would gather a table that grows with
+    the corpus on the driver.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(close_fingerprints(distinct, distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = stored(rooted.join(first, "root").select("fingerprint", "component_id"), "components")
+    components = stored(rooted.join(first.hint("merge"), "root").select("fingerprint", "component_id"), "components")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(components, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return prints.join(components.hint("merge"), "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

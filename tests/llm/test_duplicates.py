@@ -102,3 +102,14 @@ def test_short_passages_are_found_between_other_documents(docs):
     expected = {(i, w) for found in places.values() if len({i for i, _ in found}) > 1 for i, start in found for w in range(start, start + 50)}
     rows = suffixes.repeated_passages(docs(enumerate(" ".join(t) for t in texts))).collect()
     assert {(r.doc_id, w) for r in rows for w in range(r.start_word, r.end_word)} == expected
+
+
+def test_near_duplicates_send_no_table_through_the_driver(spark, docs):
+    texts = docs([(i, prose(i % 20, 60)) for i in range(60)])
+    # With this limit, any table that a join would broadcast fails the query.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        rows = simhash.near_duplicates(texts).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 20 for i in range(60)}
