@@ -9,6 +9,7 @@ ids are put together with numpy.
 from __future__ import annotations
 
 import ctypes
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,6 +45,8 @@ class TextEncoder:
     def __init__(self, definition: str, keeps_spaces: bool):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core; threads of the tokenizer's own would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._keeps_spaces = keeps_spaces
         self._known: dict[str, bytes] = {}

@@ -15,8 +15,8 @@ from realtyflow.llm.encoding import byte_slices, encoder, forget
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-#: Text that is encoded at once.
-SLICE_BYTES = 4 << 20
+#: Text that is encoded at once; little, since its ids and their places take many times its size.
+SLICE_BYTES = 1 << 20
 
 #: Sequences one task can number.
 _PER_TASK = 1 << 40

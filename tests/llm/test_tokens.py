@@ -1,5 +1,7 @@
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -79,3 +81,18 @@ def test_places_in_the_corpus_span_many_parts(spark, tmp_path):
     read = token_files.read_token_files(spark, str(tmp_path / "ids"))
     assert {r.doc_id: r.start for r in read.collect()} == {i: before[part] + start for i, part, start, _, _ in rows}
     assert "NestedLoop" not in read._jdf.queryExecution().toString()
+
+
+def test_encoding_starts_no_threads(tokenizers):
+    code = """
+import os, sys, pyarrow as pa
+from realtyflow.llm import encoding
+texts = pa.array([f"word{i} other{i}" for i in range(20000)])
+encoder = encoding.TextEncoder(encoding.definition_of(sys.argv[1]), True)
+before = len(os.listdir("/proc/self/task"))
+encoder.encode(texts, 0)
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    assert subprocess.run([sys.executable, "-c", code, path], env=env, capture_output=True, check=True).stdout == b"0\n"
