@@ -2,6 +2,7 @@
 
 from realtyflow.streaming.area_stream import (
     area_stream,
+    batch_progress,
     ingest_with_progress,
     rename_longitude,
     run_until_idle,
@@ -11,6 +12,7 @@ from realtyflow.streaming.area_stream import (
 
 __all__ = [
     "area_stream",
+    "batch_progress",
     "ingest_with_progress",
     "rename_longitude",
     "run_until_idle",
