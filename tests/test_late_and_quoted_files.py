@@ -2,7 +2,13 @@ import os
 
 from realtyflow.operators.stats import percentiles, rank_values
 from realtyflow.sources.landing import read_feed
-from realtyflow.streaming.area_stream import area_stream, sample_schema, start_parquet_sink
+from realtyflow.streaming.area_stream import (
+    area_stream,
+    batch_progress,
+    ingest_with_progress,
+    sample_schema,
+    start_parquet_sink,
+)
 
 DAY = 86_400
 
@@ -31,6 +37,22 @@ def test_stream_reads_files_that_land_late(spark, tmp_path):
     assert _drain(spark, folder, schema, tmp_path, "late_2") == [1, 2, 3]
 
 
+def test_each_batch_takes_one_job(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    expected = []
+    for run, names in enumerate((["c", "d"], ["a", "b"])):
+        for i, name in enumerate(names):
+            _write(folder / f"{name}.csv", "longitude,b\n" + "1,x\n" * (i + 1), age_days=10 * run - i)
+            expected.append((len(expected), f"{name}.csv", i + 1))
+        schema = sample_schema(spark, str(folder / "c.csv"))
+        stream = area_stream(spark, str(folder), schema, with_source=True)
+        query = ingest_with_progress(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "progress")
+        query.awaitTermination()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 2
+        assert sorted(tuple(r) for r in batch_progress(spark, f"{tmp_path}/out").collect()) == expected
+
+
 def test_quotes_in_fields(spark, tmp_path):
     (tmp_path / "feed.csv").write_text('a;b\n"say ""hi"" now";"x;y"\n"back\\";1\n')
     for infer in (True, False):
