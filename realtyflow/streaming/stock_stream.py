@@ -1,10 +1,11 @@
 """The newest state of every listing, kept while the agencies' exports stream in.
 
-The stream's state holds one row per listing, and each micro-batch writes that
-state to one of two folders in turn.  While one is written the other is whole,
-and a batch that runs again after a failure replaces its first attempt.  States
-merge in any order, hence the current table doesn't depend on how exports arrive
-or how the stream is cut into batches, and both folders can be read together.
+States merge in any order, hence the current table doesn't depend on how exports
+arrive or how the stream is cut into batches.  They lie in a few folders, the
+levels: level ``k`` holds what ``2 ** k`` micro-batches brought, one row per
+listing.  Each batch is merged with the levels below the first free one and
+written there, like a carry in a binary number.  So a state is written again only
+when as much has arrived once more, and not in every batch.
 """
 
 from __future__ import annotations
@@ -54,13 +55,20 @@ def current_stock(states: DataFrame) -> DataFrame:
 
 
 def start_stock_stream(exports: DataFrame, folder: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Take in the exports that are present, in capped batches, and keep every listing's state in ``folder``.
+    """Take in the exports that are present, in capped batches, and keep the listings' states in ``folder``.
 
-    What is stored grows with the number of listings, not with that of batches.
+    A level that was merged into a higher one stays until it is written again.
+    Reading it too changes nothing, and a batch that runs again after a failure
+    finds all it needs.
     """
 
-    def write_batch(states: DataFrame, batch_id: int) -> None:
-        states.write.mode("overwrite").parquet(f"{folder}/batch={batch_id % 2}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        free = ((batch_id + 1) & -(batch_id + 1)).bit_length() - 1
+        states = listing_states(batch)
+        if free:
+            lower = [f"{folder}/level={level}" for level in range(free)]
+            states = states.union(batch.sparkSession.read.schema(states.schema).parquet(*lower))
+        merge_states(states).write.mode("overwrite").parquet(f"{folder}/level={free}")
 
-    states = merge_states(listing_states(exports)).writeStream.queryName(name).outputMode("complete")
-    return states.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = exports.writeStream.queryName(name).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()

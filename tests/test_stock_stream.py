@@ -35,3 +35,16 @@ def test_newest_state_whatever_the_order_and_after_a_restart(spark, tmp_path, or
     table = current_stock(spark.read.parquet(states).drop("batch"))
     assert [tuple(r) for r in table.orderBy("agency", "listing_id").collect()] == CURRENT
     assert spark.read.parquet(states).count() <= 2 * len(CURRENT)
+
+
+def test_a_batch_is_merged_with_few_older_states(spark, tmp_path):
+    incoming, states = f"{tmp_path}/incoming", f"{tmp_path}/states"
+    rows = [("a", i, _day(i), 1.0, 1.0, 3, 1, str(i)) for i in range(1, 6)]
+    for row in rows:
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(incoming)
+    run_until_idle(start_stock_stream(stream, states, f"{tmp_path}/checkpoint", "stock-levels"))
+    stored = spark.read.parquet(states)
+    assert sorted(r.listing_id for r in current_stock(stored).collect()) == [1, 2, 3, 4, 5]
+    # The fifth batch wrote its own listing alone; the four before it lie together.
+    assert {r.level: r["count"] for r in stored.groupBy("level").count().collect()} == {0: 1, 1: 2, 2: 4}
