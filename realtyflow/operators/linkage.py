@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realtyflow.functions.sphere import cube_of, cubes_near, distance_km
+from realtyflow.functions.sphere import cube_of, cubes_within, distance_km
 from realtyflow.sources.tables import stored
 
 #: Listings of one home lie at most this far apart, and their prices differ by at most one part in twenty of the higher one.
 NEAR_M, PRICE_PARTS = 100.0, 20
 
-#: Width of a price band in the logarithm: two prices that close are at most one band apart.
-_BAND = 0.052
+#: Two prices that close differ by less than this in the logarithm.
+_PRICE_REACH = 0.052
+
+#: Width of a price band in the logarithm, and of a neighbourhood in km.  Both are several times what
+#: a match may differ by, so that most listings lie near no border and are looked up in one place only.
+_BAND, _SIDE = 0.3, 0.6
 
 _STATE = ["longitude", "latitude", "Rooms", "Bedrooms", "price"]
 
 
-def _band() -> Column:
-    return F.floor(F.least(F.log("price"), F.lit(1000.0)) / _BAND)
+def _band(away: float = 0.0) -> Column:
+    """The price band of the listing, or of a price that is ``away`` from its own in the logarithm."""
+    return F.floor((F.least(F.log("price"), F.lit(1000.0)) + away) / _BAND)
 
 
 def same_homes(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -34,10 +39,11 @@ def same_homes(a: DataFrame, b: DataFrame) -> DataFrame:
     """
     count = F.count(F.lit(1)).alias("alike")
     a, b = (t.groupBy(*_STATE).agg(count, F.min("listing_id").alias("listing")) for t in (a, b))
-    position, side = (F.col("longitude"), F.col("latitude")), 2 * NEAR_M / 1000
-    a = a.select("*", F.explode(cubes_near(*position, side)).alias("cube"), _band().alias("own_band"))
-    a = a.withColumn("band", F.explode(F.array(*(F.col("own_band") + i for i in (-1, 0, 1))))).drop("own_band")
-    b = b.select("*", cube_of(*position, side).alias("cube"), _band().alias("band"))
+    position = F.col("longitude"), F.col("latitude")
+    # A little more than the distance itself, for rounding.
+    a = a.withColumn("cube", F.explode(cubes_within(*position, _SIDE, 1.001 * NEAR_M / 1000)))
+    a = a.withColumn("band", F.explode(F.sequence(_band(-_PRICE_REACH), _band(_PRICE_REACH))))
+    b = b.select("*", cube_of(*position, _SIDE).alias("cube"), _band().alias("band"))
     keys = ["Rooms", "Bedrooms", "cube", "band"]
     pairs = a.alias("a").join(b.alias("b"), keys)
     metres = 1000 * distance_km(*(F.col(f"{t}.{c}") for t in "ab" for c in ("longitude", "latitude")))

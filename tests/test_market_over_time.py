@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from realtyflow.functions.sphere import cube_of, cubes_within
 from realtyflow.operators.adaptive_cells import adaptive_cells
 from realtyflow.operators.cell_market import price_summaries, quantiles_of
 from realtyflow.operators.export_breaks import export_breaks
@@ -73,6 +74,17 @@ def test_only_matches_are_the_same_home(spark):
     assert [(r.listing_a, r.listing_b, round(r.distance_m), r.price_a, r.price_b) for r in rows] == [(1, 11, 36, 100.0, 95.0)]
 
 
+def test_few_cubes_hold_all_neighbours(spark):
+    draw = random.Random(2)
+    positions = [(draw.uniform(-180, 180), draw.uniform(-89, 89)) for _ in range(500)]
+    # Each with a neighbour up to 95 m away to the north or south.
+    rows = [(*p, p[0], p[1] + draw.uniform(-0.00085, 0.00085)) for p in positions]
+    table = spark.createDataFrame(rows, "x double, y double, near_x double, near_y double")
+    cubes = cubes_within(F.col("x"), F.col("y"), 0.6, 0.1)
+    found = table.select(F.size(cubes).alias("n"), F.array_contains(cubes, cube_of(F.col("near_x"), F.col("near_y"), 0.6)).alias("holds")).collect()
+    assert all(r.holds for r in found) and sum(r.n for r in found) < 3 * len(found)
+
+
 def test_quantiles_come_from_summaries_within_their_error(spark):
     draw = random.Random(2)
     rows = [(draw.randint(1, 3), week(draw.randint(0, 11)).date(), round(draw.lognormvariate(11, 1), 2)) for _ in range(20000)]
