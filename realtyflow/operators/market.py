@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from realtyflow.functions.numbers import finite_or_null
 from realtyflow.operators.stats import percentiles, rank_values
+from realtyflow.sources.tables import stored
 
 
 def monday_of(time: Column) -> Column:
@@ -22,13 +23,14 @@ def weekly_supply(exports: DataFrame) -> DataFrame:
     return weekly.groupBy("agency", "week").agg(F.count(F.lit(1)).alias("on_sale"))
 
 
-def weekly_movement(exports: DataFrame) -> DataFrame:
+def weekly_movement(exports: DataFrame, since: Column | None = None) -> DataFrame:
     """Per agency and week: homes on sale, new and gone, price changes and the median price.
 
     ``exports`` has ``agency, listing_id, exported_at`` and a numeric ``price``.
     A listing counts once a week, with its lowest price there.  ``gone`` counts
     listings of the calendar week before that are missing; ``cheaper`` and
-    ``dearer`` compare with the latest earlier week that has a price.
+    ``dearer`` compare with the latest earlier week that has a price.  With
+    ``since``, a Monday, earlier weeks are only compared with and not reported.
     """
     weekly = exports.groupBy("agency", "listing_id", monday_of(F.col("exported_at")).alias("week")).agg(
         F.min(finite_or_null("price")).alias("price")
@@ -36,7 +38,12 @@ def weekly_movement(exports: DataFrame) -> DataFrame:
     # A listing has one row a week, so these windows stay small.
     history = Window.partitionBy("agency", "listing_id").orderBy("week")
     earlier = F.last("price", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    moves = weekly.withColumns({"last_week": F.lag("week").over(history), "last_price": earlier})
+    moves = weekly.withColumns({"last_week": F.lag("week").over(history), "last_price": earlier}).drop("listing_id")
+    if since is not None:
+        # The week before tells how many listings are gone.
+        moves = moves.filter(F.col("week") >= F.date_sub(since, 7))
+    # Both the counts and the medians read these rows.
+    moves = stored(moves, "weekly-moves")
     counts = moves.groupBy("agency", "week").agg(
         F.count(F.lit(1)).alias("on_sale"),
         F.count_if(F.col("last_week").isNull()).alias("new"),
@@ -49,7 +56,8 @@ def weekly_movement(exports: DataFrame) -> DataFrame:
     gone = F.when(follows, F.lag("on_sale").over(weeks) - F.col("stayed")).otherwise(0)
 
     keys = ["agency", "week"]
-    prices = weekly.filter("price is not null").groupBy(*keys, F.col("price").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    reported = F.lit(True) if since is None else F.col("week") >= since
+    prices = moves.filter(reported & F.col("price").isNotNull()).groupBy(*keys, F.col("price").alias("v")).agg(F.count(F.lit(1)).alias("c"))
     medians = percentiles(rank_values(prices, keys), keys, {"median_price": 0.5}).drop("n")
-    report = counts.withColumn("gone", gone).join(medians, keys, "left")
+    report = counts.withColumn("gone", gone).filter(reported).join(medians, keys, "left")
     return report.select(*keys, "on_sale", "new", "gone", "cheaper", "dearer", "median_price")

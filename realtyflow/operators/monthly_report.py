@@ -30,25 +30,13 @@ def weekly_prices(exports: DataFrame) -> DataFrame:
     return exports.groupBy(*LISTING, monday.alias("exported_at")).agg(F.min(finite_or_null("price")).alias("price"))
 
 
-def _last_known(prices: DataFrame) -> DataFrame:
-    """What later weeks are compared with: the last week of each listing, and its last week with a price."""
-    # The lowest price of a week is the highest when negated.
-    priced = F.max(F.when(F.col("price").isNotNull(), F.struct("exported_at", (-F.col("price")).alias("negated"))))
-    last = prices.groupBy(*LISTING).agg(F.max("exported_at").alias("seen"), priced.alias("priced"))
-    weeks = F.array(
-        F.struct(F.col("seen").alias("exported_at"), F.lit(None).cast("double").alias("price")),
-        F.struct(F.col("priced.exported_at").alias("exported_at"), (-F.col("priced.negated")).alias("price")),
-    )
-    return last.select(*LISTING, F.inline(weeks)).filter("exported_at is not null")
-
-
 def refresh_month(landed: DataFrame, folder: str, month: dt.date, previous: dt.date | None) -> None:
     """Bring the report in ``folder`` up to date with the exports that landed in ``month``.
 
     ``landed`` has those rows alone: ``agency, listing_id, exported_at`` and a
     numeric ``price``.  ``previous`` is the month run before, if any.  Weeks
     before the earliest one that landed keep their rows; from there on the
-    report is made anew, with one look back at each listing.
+    report is made anew, compared with what each listing cost before.
     """
     spark, part = landed.sparkSession, f"{folder}/prices/month={month}"
     weekly_prices(landed).write.mode("overwrite").parquet(part)
@@ -57,9 +45,8 @@ def refresh_month(landed: DataFrame, folder: str, month: dt.date, previous: dt.d
         raise ValueError(f"no exports landed in {month}")
     since = F.timestamp_micros(F.lit(first))
     prices = spark.read.parquet(f"{folder}/prices").filter(F.col("month") <= F.lit(month)).drop("month")
-    recent = prices.filter(F.col("exported_at") >= since)
-    report = weekly_movement(recent.unionByName(_last_known(prices.filter(F.col("exported_at") < since))))
-    report = report.filter(F.col("week") >= monday_of(since))
+    # A listing has few rows here.  Dealt out by listing, they need no other shuffle to be followed from week to week.
+    report = weekly_movement(prices.repartition(*LISTING), monday_of(since))
     if previous:
         earlier = spark.read.parquet(f"{folder}/report/month={previous}")
         report = report.unionByName(earlier.filter(F.col("week") < monday_of(since)))

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from realtyflow.operators.market import weekly_movement
 from realtyflow.operators.monthly_report import refresh_month
 from realtyflow.plans.market import refresh_report
@@ -47,3 +49,9 @@ def test_report_follows_late_exports_and_can_be_repeated(spark, tmp_path):
 
 def test_no_exports_give_no_runs(spark, tmp_path):
     assert refresh_report(spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
+
+
+def test_later_weeks_alone_equal_those_of_the_whole_report(spark):
+    exports = spark.createDataFrame(ROWS, SCHEMA)
+    for since in (dt.date(2026, 1, 26), dt.date(2026, 2, 2), dt.date(2026, 4, 6)):
+        assert _rows(weekly_movement(exports, F.lit(since))) == [r for r in _rows(weekly_movement(exports)) if r[1] >= since]
