@@ -9,6 +9,7 @@ from realtyflow.streaming.area_stream import (
     sample_schema,
     start_parquet_sink,
 )
+from realtyflow.streaming.checkpoints import prepare_checkpoint
 
 DAY = 86_400
 
@@ -72,3 +73,15 @@ def test_exact_quartiles_interpolate(spark):
     counts = spark.createDataFrame([("x", v, 1) for v in (1.0, 2.0, 4.0, 8.0, 9.0, 100.0)], "column string, v double, c long")
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     assert tuple(percentiles(rank_values(counts, ["column"]), ["column"], quartiles).first()) == ("x", 6, 2.5, 6.0, 8.75)
+
+
+def test_only_local_checkpoints_are_written_plainly(spark):
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    fresh = spark.newSession()
+    prepare_checkpoint(fresh, "hdfs://cluster/checkpoint")
+    assert fresh.conf.get(setting, None) is None
+    prepare_checkpoint(fresh, "/tmp/checkpoint")
+    assert fresh.conf.get(setting).endswith("FileSystemBasedCheckpointFileManager")
+    fresh.conf.set(setting, "my.Manager")
+    prepare_checkpoint(fresh, "file:///tmp/checkpoint")
+    assert fresh.conf.get(setting) == "my.Manager"
