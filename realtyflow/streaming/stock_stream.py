@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from realtyflow.columns import LISTING_COLUMNS
 from realtyflow.functions.numbers import decimal_comma_number
+from realtyflow.streaming.checkpoints import prepare_checkpoint
 
 KEYS = ["agency", "listing_id"]
 
@@ -70,5 +71,6 @@ def start_stock_stream(exports: DataFrame, folder: str, checkpoint: str, name: s
             states = states.union(batch.sparkSession.read.schema(states.schema).parquet(*lower))
         merge_states(states).write.mode("overwrite").parquet(f"{folder}/level={free}")
 
+    prepare_checkpoint(exports.sparkSession, checkpoint)
     writer = exports.writeStream.queryName(name).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start()
