@@ -38,6 +38,19 @@ def test_stream_reads_files_that_land_late(spark, tmp_path):
     assert _drain(spark, folder, schema, tmp_path, "late_2") == [1, 2, 3]
 
 
+def test_batches_by_size_hold_many_small_files(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(120):
+        _write(folder / f"{i:03}.csv", f"a,b\n{i},x\n", age_days=120 - i)
+    _write(folder / "large.csv", "a,b\n" + "120,x\n" * 1000)
+    schema = sample_schema(spark, str(folder / "000.csv"))
+    stream = area_stream(spark, str(folder), schema, max_bytes=4000)
+    start_parquet_sink(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "by_size", available_now=True).awaitTermination()
+    assert len([f for f in (tmp_path / "checkpoint" / "commits").iterdir() if f.name.isdigit()]) == 2
+    assert sorted(r.a for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [*range(120), *[120] * 1000]
+
+
 def test_each_batch_takes_one_job(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
