@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,9 @@ from realtyflow.sources.tables import stored
 #: Size of the filter of frequent phrases that every task gets: 16 MB, whatever the corpus.
 FILTER_BITS = 27
 
+#: The filter is counted in parts of so many buckets that two bytes tell them apart.
+PART_BITS = 16
+
 #: Text that is counted at once.
 SLICE_BYTES = 8 << 20
 
@@ -76,6 +79,11 @@ class Words:
         value = (value * _MULTIPLIER) >> np.uint64(64 - FILTER_BITS)
         return np.concatenate([value, np.zeros(len(own) - count, np.uint64)]).astype(np.int64)
 
+    def known(self, length: int, bits: np.ndarray) -> np.ndarray:
+        """Whether the piece holds a phrase of ``length`` words from each word on that is in the filter."""
+        numbers = self.hashes(length)
+        return (self.left >= length - 1) & (bits[numbers >> 3] >> (numbers & 7) & 1).astype(bool)
+
 
 def _hashes(names: pa.Array) -> np.ndarray:
     """A number for each name: its bytes, weighted by place."""
@@ -90,10 +98,6 @@ def _hashes(names: pa.Array) -> np.ndarray:
     return (value ^ value >> np.uint64(32)) * _MULTIPLIER
 
 
-def _contains(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return (bits[numbers >> 3] >> (numbers & 7) & 1).astype(bool)
-
-
 def _groups(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of ``columns`` in ascending order, as columns, and how often each occurs."""
     sizes = [int(column.max(initial=0)) + 1 for column in columns]
@@ -112,21 +116,33 @@ def _groups(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     return [key, *found], counts
 
 
-def count_stripes(words: Words, length: int, bits: np.ndarray | None) -> pa.RecordBatch:
+def count_buckets(words: Words, length: int, bits: np.ndarray) -> pa.RecordBatch:
+    """How often phrases of ``length`` words fall into each bucket of the filter, a row for each part of it.
+
+    Only phrases whose parts of one word less are in the filter count.
+    """
+    at = words.left >= length - 1
+    if length > 1:
+        known = words.known(length - 1, bits)
+        at &= known & np.append(known[1:], False)
+    buckets, counts = np.unique(words.hashes(length)[at], return_counts=True)
+    parts, begins = np.unique(buckets >> PART_BITS, return_index=True)
+    begins = np.append(begins, len(buckets))
+    columns = [
+        pa.Array.from_buffers(pa.binary(), len(parts), [None, *map(pa.py_buffer, ((begins * data.itemsize).astype(np.int32), data))])
+        for data in (buckets.astype("<u2"), counts.astype("<u4"))
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(parts), *columns], names=["part", "buckets", "counts"])
+
+
+def count_stripes(words: Words, length: int, phrases: np.ndarray) -> pa.RecordBatch:
     """One stripe per language and prefix of ``length`` words: how often each next word follows.
 
-    Only prefixes in the filter get a stripe.  The next word is empty at the end
-    of a piece and where it would end a phrase that is not in the filter, so a
-    stripe adds up to the number of times its prefix occurs.
+    ``phrases`` tells from which words on a phrase of one word more is in the filter;
+    only these are counted.
     """
-    at = np.flatnonzero(words.left >= length - 1)
-    following = words.code + 1
-    if length:
-        known = _contains(bits, words.hashes(length))
-        at = at[known[at]]
-        after = np.minimum(at + 1, len(following) - 1)
-        follows = (words.left[at] >= length) & known[after]
-        following = np.where(follows, following[np.minimum(at + length, len(following) - 1)], 0)
+    at = np.flatnonzero(phrases)
+    following = words.code[at + length]
     (*columns, following), counts = _groups([words.lang[at], *(words.code[at + i] for i in range(length)), following])
     new = np.zeros(len(counts), bool)
     new[:1] = True
@@ -136,7 +152,7 @@ def count_stripes(words: Words, length: int, bits: np.ndarray | None) -> pa.Reco
     lang, *prefix = (column[begins] for column in columns)
     names = [words.names.take(pa.array(code)) for code in prefix]
     joined = pc.binary_join_element_wise(*names, pa.scalar(" ", pa.large_string())) if names else pa.array([""] * len(lang))
-    nexts = pa.concat_arrays([pa.array([""], pa.large_string()), words.names]).take(pa.array(following))
+    nexts = words.names.take(pa.array(following))
     stripes = pa.MapArray.from_arrays(
         pa.array(np.append(begins, len(counts)).astype(np.int32)), nexts.cast(pa.string()), pa.array(counts.astype(np.int64))
     )
@@ -146,62 +162,92 @@ def count_stripes(words: Words, length: int, bits: np.ndarray | None) -> pa.Reco
     )
 
 
-def merged_stripes(docs: DataFrame, length: int, min_count: int, bits: Broadcast | None) -> DataFrame:
-    """``lang, prefix, next, count``: all stripes of a prefix added up, a row for each next word.
+def count_words(words: Words) -> pa.RecordBatch:
+    """The number of all words of each language, as a stripe without a prefix whose next word is empty."""
+    counts = np.bincount(words.lang, minlength=len(words.langs)).tolist()
+    stripes = pa.array([[("", n)] for n in counts], pa.map_(pa.string(), pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        [words.langs.cast(pa.string()), pa.array([""] * len(counts), pa.string()), stripes], names=["lang", "prefix", "stripe"]
+    )
 
-    Next words that follow fewer than ``min_count`` times are added to the empty
-    one.  Since the rows of a stripe are summed apart, a very common prefix
-    doesn't burden one task.
-    """
+
+def _each_slice(docs: DataFrame, count: Callable[[Words], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``count`` gives for the words of each slice of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in byte_slices(batch, "text", SLICE_BYTES):
-                words = Words(rows.column("text"), rows.column("lang"))
-                yield count_stripes(words, length, bits.value if bits else None)
+                yield from count(Words(rows.column("text"), rows.column("lang")))
 
-    rows = docs.select("text", F.col("lang").cast("string").alias("lang"))
-    stripes = rows.mapInArrow(run, "lang string, prefix string, stripe map<string, long>")
-    entries = stripes.select("lang", "prefix", F.explode("stripe").alias("next", "count"))
-    sums = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
-    kept = F.when(F.col("count") >= min_count, F.col("next")).otherwise("")
-    return sums.groupBy("lang", "prefix", kept.alias("next")).agg(F.sum("count").alias("count"))
+    return docs.select("text", F.col("lang").cast("string").alias("lang")).mapInArrow(run, schema)
 
 
-def frequent_filter(stripes: DataFrame, length: int) -> np.ndarray:
-    """Bits of the hashes of all phrases of ``length`` words in ``stripes``; a phrase not among them may pass too."""
+def _frequent_buckets(counts: DataFrame, min_count: int) -> DataFrame:
+    """``part, bits``: which buckets of each part of the filter hold at least ``min_count`` phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sums = None, np.zeros(1 << PART_BITS, np.int64)
+
+        def row() -> pa.RecordBatch:
+            bits = np.packbits(sums >= min_count, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits])], names=["part", "bits"])
+
         for batch in batches:
-            words = Words(batch.column(1), batch.column(0))
-            numbers = words.hashes(length)[words.left == length - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers >> 5), pa.array(1 << (numbers & 31))], names=["at", "bits"])
+            for at, buckets, found in zip(*(column.to_pylist() for column in batch.columns)):
+                if at != part:
+                    if part is not None:
+                        yield row()
+                    part = at
+                    sums[:] = 0
+                sums[np.frombuffer(buckets, "<u2")] += np.frombuffer(found, "<u4")
+        if part is not None:
+            yield row()
+
+    return counts.repartition("part").sortWithinPartitions("part").mapInArrow(run, "part long, bits binary")
+
+
+def frequent_filter(docs: DataFrame, max_words: int, min_count: int) -> np.ndarray:
+    """Bits of the hashes of all phrases of up to ``max_words`` words that occur ``min_count`` times.
+
+    Some rarer phrases whose hashes are alike pass too.  A phrase can't occur more
+    often than its parts, so each pass over the texts counts only what the pass
+    before, over phrases one word shorter, leaves open.  Numbers are counted, not
+    texts, so the many rare phrases take little room.
+    """
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for length in range(1, max_words + 1):
+        known = docs.sparkSession.sparkContext.broadcast(bits)
 
-    phrases = stripes.filter("next <> ''").select("lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next").alias("text"))
-    found = phrases.mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits"))
-    # At most a row for each 32 bits of the filter.
-    parts = found.toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 5), "<u4")
-    bits[parts["at"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64)
-    return bits.view(np.uint8)
+        def count(words: Words, length: int = length, known: Broadcast = known) -> Iterator[pa.RecordBatch]:
+            yield count_buckets(words, length, known.value)
+
+        counts = _each_slice(docs, count, "part long, buckets binary, counts binary")
+        bits = bits.reshape(-1, 1 << (PART_BITS - 3)).copy()
+        # At most a row for each part of the filter.
+        for part, found in _frequent_buckets(counts, min_count).collect():
+            bits[part] |= np.frombuffer(found, np.uint8)
+        bits = bits.reshape(-1)
+    return bits
 
 
 def phrase_stripes(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """The stripes of all prefixes of up to ``max_words - 1`` words that occur ``min_count`` times.
+    """``lang, prefix, next, count``: how often each phrase of up to ``max_words`` words occurs, from ``min_count`` times on.
 
-    A phrase can't occur more often than its parts, so each pass over the texts
-    counts only what the pass before, over phrases one word shorter, leaves open.
+    A phrase is a prefix, which may be empty, and the next word.  An empty next word
+    stands for all words of the language.  Since the rows of a stripe are summed apart,
+    a very common prefix doesn't burden one task.
     """
-    context = docs.sparkSession.sparkContext
-    tables, bits = [], None
-    for length in range(max_words):
-        tables.append(stored(merged_stripes(docs, length, min_count, bits), f"stripes-{length}"))
-        if length + 1 < max_words:
-            bits = context.broadcast(frequent_filter(tables[-1], length + 1))
-    found = tables[0]
-    for table in tables[1:]:
-        found = found.union(table)
-    return found
+    bits = docs.sparkSession.sparkContext.broadcast(frequent_filter(docs, max_words, min_count))
+
+    def count(words: Words) -> Iterator[pa.RecordBatch]:
+        yield count_words(words)
+        for length in range(max_words):
+            yield count_stripes(words, length, words.known(length + 1, bits.value))
+
+    stripes = _each_slice(docs, count, "lang string, prefix string, stripe map<string, long>")
+    entries = stripes.select("lang", "prefix", F.explode("stripe").alias("next", "count"))
+    sums = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
+    return stored(sums.filter((F.col("count") >= min_count) | (F.col("next") == "")), "stripes")
 
 
 def collocations(
@@ -222,12 +268,12 @@ def collocations(
     and phrase.  Repeated rows count each time, other columns are ignored, and an
     empty table gives no rows.
 
-    One table of stripes answers everything: its entries are the phrases, its sums the
-    occurrences of their parts, and its maxima tell which phrases a longer one subsumes.
+    One table of stripes answers everything: its entries are the phrases and their
+    parts, and its maxima tell which phrases a longer one subsumes.
     """
     stripes = phrase_stripes(docs, max_words, min_count)
-    totals = stripes.groupBy("lang", "prefix").agg(F.sum("count").alias("total"))
-    entries = stripes.filter("next <> ''").filter("prefix <> ''")
+    parts = stripes.filter("next <> ''").select("lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next").alias("part"), "count")
+    entries = stripes.filter("prefix <> ''")
     phrases = entries.select(
         "lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.split("prefix", " ").alias("before"), "next", F.col("count").alias("a")
     )
@@ -244,9 +290,9 @@ def collocations(
         "left": F.expr("substring_index(phrase, ' ', cut)"),
         "right": F.expr("substring_index(phrase, ' ', cut - k - 1)"),
     })
-    part = lambda side, name: totals.select("lang", F.col("prefix").alias(side), F.col("total").alias(name))
+    part = lambda side, name: parts.select("lang", F.col("part").alias(side), F.col("count").alias(name))
     scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
-    words = totals.filter("prefix = ''").select("lang", F.col("total").alias("n"))
+    words = stripes.filter("next = ''").select("lang", F.col("count").alias("n"))
     # Products of counts pass 64 bits, so they are taken as decimals of up to 38 digits.
     score = F.expr("(1000BD * cast(a as decimal(16)) * cast(n as decimal(17))) div (cast(l as decimal(18)) * cast(r as decimal(18)))")
     scored = scored.join(words, "lang").withColumn("score", score)

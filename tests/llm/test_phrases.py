@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -55,6 +56,19 @@ def test_collocations_match_plain_counting(spark, seed):
     assert sorted(tuple(r) for r in found.collect()) == expected_rows(rows, 6, 40)
 
 
+def test_rare_pairs_of_frequent_words_are_not_counted_as_text(spark):
+    # Invented words: each stands in 60 texts, but only "x y" occurs as a pair more than a few times.
+    draw = random.Random(1)
+    words = [f"w{i}" for i in range(300)] * 60
+    draw.shuffle(words)
+    rows = [(f"{a} {b}. x y", "en") for a, b in zip(words[::2], words[1::2])]
+    bits = phrases.frequent_filter(spark.createDataFrame(rows, "text string, lang string"), 2, 50)
+    assert np.unpackbits(bits).sum() == 303
+    texts = phrases.Words(pa.array([t for t, _ in rows]), pa.array([g for _, g in rows]))
+    stripes = phrases.count_stripes(texts, 1, texts.known(2, bits)).to_pydict()
+    assert stripes == {"lang": ["en"], "prefix": ["x"], "stripe": [[("y", len(rows))]]}
+
+
 def test_collocations_of_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
