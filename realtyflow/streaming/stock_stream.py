Stock stream: bring stored states together before sorting them

Symptom: current_stock_stream spilled to disk when it merged the larger levels of stored states.
Evidence: with 37 million exported rows on six cores and 5.4 GB of heap, all 2,699 MB of spill came from readers that sorted whole levels to combine rows before the shuffle; the largest such stage read 48.2 million rows and still sent 47.9 million.
Fix: stored states, of which a listing has one per level, are dealt out by listing first and sorted only there. New exports, which may repeat a listing, are still combined before the shuffle.
Effect: at 1 GB of input CPU 2049 -> 2167 s, shuffle 6.42 -> 6.40 GB, spill 0.17 -> 0.00 GB, read 23.67 -> 24.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 906 -> 470 MB; at 6 GB of input CPU 12844 -> 12197 s, shuffle 60.27 -> 60.19 GB, spill 18.49 -> 0.00 GB, read 147.19 -> 150.27 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1342 -> 872 MB; with hot keys, at 1 GB of input CPU 1903 -> 2256 s, shuffle 6.43 -> 6.42 GB, spill 0.17 -> 0.00 GB, read 23.68 -> 24.06 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 906 -> 470 MB.

@@ -55,6 +55,15 @@ def current_stock(states: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_listing(levels: DataFrame) -> DataFrame:
+    """States read from the stream's levels, brought together by listing, to be merged.
+
+    A listing has one row in each level.  Merging rows before they are brought
+    together would sort every level in its readers and leave as many rows.
+    """
+    return levels.repartition(*KEYS)
+
+
 def start_stock_stream(exports: DataFrame, folder: str, checkpoint: str, name: str) -> StreamingQuery:
     """Take in the exports that are present, in capped batches, and keep the listings' states in ``folder``.
 
@@ -65,11 +74,13 @@ def start_stock_stream(exports: DataFrame, folder: str, checkpoint: str, name: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         free = ((batch_id + 1) & -(batch_id + 1)).bit_length() - 1
-        states = listing_states(batch)
+        # Exports may hold a listing many times, so a batch is merged on its own first.
+        states = merge_states(listing_states(batch))
         if free:
             lower = [f"{folder}/level={level}" for level in range(free)]
-            states = states.union(batch.sparkSession.read.schema(states.schema).parquet(*lower))
-        merge_states(states).write.mode("overwrite").parquet(f"{folder}/level={free}")
+            levels = batch.sparkSession.read.schema(states.schema).parquet(*lower)
+            states = merge_states(states.union(dealt_by_listing(levels)))
+        states.write.mode("overwrite").parquet(f"{folder}/level={free}")
 
     prepare_checkpoint(exports.sparkSession, checkpoint)
     writer = exports.writeStream.queryName(name).foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from realtyflow.streaming.area_stream import run_until_idle
-from realtyflow.streaming.stock_stream import current_stock, start_stock_stream
+from realtyflow.streaming.stock_stream import current_stock, dealt_by_listing, listing_states, merge_states, start_stock_stream
 
 SCHEMA = "agency string, listing_id long, exported_at timestamp, longitude double, latitude double, Rooms int, Bedrooms int, price string"
 
@@ -48,3 +48,31 @@ def test_a_batch_is_merged_with_few_older_states(spark, tmp_path):
     assert sorted(r.listing_id for r in current_stock(stored).collect()) == [1, 2, 3, 4, 5]
     # The fifth batch wrote its own listing alone; the four before it lie together.
     assert {r.level: r["count"] for r in stored.groupBy("level").count().collect()} == {0: 1, 1: 2, 2: 4}
+
+
+def test_stored_states_are_brought_together_before_they_are_sorted(spark, tmp_path):
+    for level in (0, 1):
+        states = merge_states(listing_states(spark.createDataFrame(LANDED[level], SCHEMA)))
+        states.write.parquet(f"{tmp_path}/level={level}")
+    merged = current_stock(dealt_by_listing(spark.read.parquet(str(tmp_path))))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_listings_without_keys_and_repeated_rows(spark, tmp_path):
+    incoming, states = f"{tmp_path}/incoming", f"{tmp_path}/states"
+    values = (1.0, 1.0, 3, 1)
+    exports = [
+        [(None, None, _day(5), *values, "5"), ("a", None, _day(5), *values, "6"), ("a", None, _day(5), *values, "6")],
+        [(None, None, _day(12), *values, None), ("a", None, None, *values, "8"), ("a", 1, _day(12), *values, "9")],
+    ]
+    for rows in exports:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(incoming)
+    run_until_idle(start_stock_stream(stream, states, f"{tmp_path}/checkpoint", "stock-keys"))
+    found = current_stock(dealt_by_listing(spark.read.parquet(states))).orderBy("agency", "listing_id").collect()
+    assert [tuple(r) for r in found] == [
+        (None, None, _day(5), _day(12), *values, None),
+        ("a", None, _day(5), None, *values, 8.0),
+        ("a", 1, _day(12), _day(12), *values, 9.0),
+    ]
