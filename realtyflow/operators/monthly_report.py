@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from realtyflow.functions.numbers import finite_or_null
@@ -38,9 +38,12 @@ def refresh_month(landed: DataFrame, folder: str, month: dt.date, previous: dt.d
     before the earliest one that landed keep their rows; from there on the
     report is made anew, compared with what each listing cost before.
     """
-    spark, part = landed.sparkSession, f"{folder}/prices/month={month}"
-    weekly_prices(landed).write.mode("overwrite").parquet(part)
-    first = spark.read.parquet(part).agg(F.unix_micros(F.min("exported_at"))).first()[0]
+    spark = landed.sparkSession
+    # The earliest week is noted while the prices are written.
+    written = Observation()
+    new_prices = weekly_prices(landed).observe(written, F.unix_micros(F.min("exported_at")).alias("first"))
+    new_prices.write.mode("overwrite").parquet(f"{folder}/prices/month={month}")
+    first = written.get["first"]
     if first is None:
         raise ValueError(f"no exports landed in {month}")
     since = F.timestamp_micros(F.lit(first))

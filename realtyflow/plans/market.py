@@ -34,7 +34,8 @@ def refresh_report(exports: DataFrame, folder: str) -> DataFrame:
     """Run the monthly refresh for every month in which ``exports`` landed, and say what each run took in and changed."""
     month = monthly_report.month_of(F.col("landed_at")).alias("month")
     taken = exports.groupBy(month).agg(F.countDistinct("source_file").alias("files"), F.count("*").alias("rows"))
-    # One row for each calendar month.
+    # One row for each calendar month, read again for the result.
+    taken = stored(taken, "months-taken")
     months = sorted(r.month for r in taken.select("month").collect())
     for previous, current in zip([None, *months], months):
         begin = dt.datetime(current.year, current.month, 1, tzinfo=dt.timezone.utc)

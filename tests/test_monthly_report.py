@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from realtyflow.operators.market import weekly_movement
@@ -47,6 +48,21 @@ def test_report_follows_late_exports_and_can_be_repeated(spark, tmp_path):
     assert _rows(spark.read.parquet(f"{folder}/report/month={months[2]}")) == sorted(k + v for k, v in known.items())
 
 
+def test_result_does_not_read_the_exports_again(spark, tmp_path):
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{tmp_path}/exports")
+    result = refresh_report(spark.read.parquet(f"{tmp_path}/exports"), f"{tmp_path}/market")
+    assert [r.rows for r in result.orderBy("month").collect()] == [6, 4, 4]
+    assert not [file for file in result.inputFiles() if "/exports/" in file]
+
+
+def test_a_month_without_exported_weeks_is_refused(spark, tmp_path):
+    exports, month = spark.createDataFrame(ROWS, SCHEMA), dt.date(2026, 3, 1)
+    unknown = exports.withColumn("exported_at", F.lit(None).cast("timestamp"))
+    for landed in (exports.filter("month(landed_at) = 3"), unknown):
+        with pytest.raises(ValueError, match="no exports landed"):
+            refresh_month(landed, str(tmp_path), month, None)
+
+
 def test_no_exports_give_no_runs(spark, tmp_path):
     assert refresh_report(spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
 
