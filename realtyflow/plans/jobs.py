@@ -154,9 +154,13 @@ def silver_to_gold(spark: SparkSession, listings: DataFrame, areas: DataFrame, g
     write_csv(outputs["mean_price_per_bedrooms"], paths["address"], single_file=True,
               order_by=[F.col("Bedrooms").asc_nulls_first()])
     schemas = {name: df.schema for name, df in outputs.items()}
-    schemas |= {"stocks_clean_initial_df": clean.schema, "address": schemas["mean_price_per_bedrooms"]}
-    counted = readback_counts(spark, paths, schemas=schemas)
-    return counted.select("table", "rows")
+    schemas["address"] = schemas["mean_price_per_bedrooms"]
+    # The size totals already counted the clean listings as read back; the reports are small.
+    clean_rows = sizes.agg(F.coalesce(F.sum("listings"), F.lit(0)).alias("rows"))
+    counted = readback_counts(spark, {name: paths[name] for name in schemas}, schemas=schemas)
+    return clean_rows.select(F.lit("stocks_clean_initial_df").alias("table"), "rows").unionByName(
+        counted.select("table", "rows")
+    )
 
 
 def run_pipeline(spark: SparkSession, root: str, out_root: str,

@@ -169,6 +169,16 @@ def test_whole_run_writes_every_report_and_can_be_repeated(spark, root, tmp_path
     assert len(glob.glob(f"{tmp_path}/gold/address/*.csv")) == 1
 
 
+def test_clean_listings_are_counted_without_another_read(spark, root, tmp_path):
+    areas = spark.createDataFrame(AREA_ROWS, AREAS).dropna()
+    # Equal prices are all trimmed, which leaves an empty clean table.
+    for price, expected in ((F.col("Rooms") * 100.0, 6), (F.lit(100.0), 0)):
+        listings = spark.createDataFrame(LISTING_ROWS, FEED).withColumn("price", price)
+        rows = jobs.silver_to_gold(spark, listings, areas, f"{tmp_path}/{expected}")
+        assert dict(_rows(rows))["stocks_clean_initial_df"] == expected
+        assert not [file for file in rows.inputFiles() if "/stocks_clean_initial_df/" in file]
+
+
 def test_failed_silver_job_leaves_the_reports(spark, root, tmp_path):
     old = tmp_path / "gold" / "address"
     old.mkdir(parents=True)
